@@ -17,6 +17,19 @@ from tests.conftest import data_root, duck_connection
 DATASETS = ("sf0.001", "odd")
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "INTEGER[]": "array<int>",
+}
+
+
+def spark_type(duck_type: str) -> str:
+    t = str(duck_type)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    return DUCK_TO_SPARK.get(t, t.lower())
+
+
 def job_for(name: str):
     module = importlib.import_module(DOMAIN_MODULES[name.split("_", 1)[0]])
     return getattr(module, name)
@@ -30,4 +43,7 @@ def test_matches_reference_sql(spark, name, dataset):
     con = duck_connection(data_dir)
     rel = con.sql(reference_sql(name))
     assert result.columns == list(rel.columns), f"{name}: columns differ"
+    assert [f.dataType.simpleString() for f in result.schema.fields] == [
+        spark_type(t) for t in rel.types
+    ], f"{name}: column types differ"
     assert_same_rows(result.collect(), rel.fetchall(), f"{name} on {dataset}")
