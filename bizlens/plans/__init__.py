@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Modules that hold the jobs of each query-name prefix, searched in order.
 DOMAIN_MODULES = {
     "loyalty": "bizlens.plans.loyalty",
     "delivery": "bizlens.plans.delivery",
     "table": "bizlens.plans.delivery",
     "subs": "bizlens.plans.subscriptions",
-    "bank": "bizlens.plans.bank",
+    "bank": ("bizlens.plans.bank", "bizlens.streaming.ledger"),
     "retail": "bizlens.plans.retail",
 }
 

@@ -19,8 +19,16 @@ from bizlens.sources.tables import SCHEMAS
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_revenue = (F.col("qty").cast("bigint") * F.col("price")).alias("revenue")
-_discount_cents = F.col("qty").cast("bigint") * F.col("price") * F.col("discount")
+
+
+def _revenue():
+    """Line revenue before discount."""
+    return (F.col("qty").cast("bigint") * F.col("price")).alias("revenue")
+
+
+def _discount_cents():
+    """100 x a line's discount value, as an exact integer."""
+    return F.col("qty").cast("bigint") * F.col("price") * F.col("discount")
 
 
 def _discount_columns(cents_sum) -> list:
@@ -55,24 +63,24 @@ def quantity_named(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue(sales: DataFrame) -> DataFrame:
     """Revenue before discount over all lines."""
-    return sales.agg(F.sum(_revenue).cast("bigint").alias("revenue"))
+    return sales.agg(F.sum(_revenue()).cast("bigint").alias("revenue"))
 
 
 def revenue_by_product(sales: DataFrame) -> DataFrame:
     """Revenue before discount per product."""
-    return sales.groupBy("prod_id").agg(F.sum(_revenue).cast("bigint").alias("revenue"))
+    return sales.groupBy("prod_id").agg(F.sum(_revenue()).cast("bigint").alias("revenue"))
 
 
 def discount(sales: DataFrame) -> DataFrame:
     """Total discount value, exact and rounded to cents."""
-    return sales.agg(F.sum(_discount_cents).alias("_c")).select(*_discount_columns(F.col("_c")))
+    return sales.agg(F.sum(_discount_cents()).alias("_c")).select(*_discount_columns(F.col("_c")))
 
 
 def discount_by_product(sales: DataFrame) -> DataFrame:
     """Discount value per product, exact and rounded to cents."""
     return (
         sales.groupBy("prod_id")
-        .agg(F.sum(_discount_cents).alias("_c"))
+        .agg(F.sum(_discount_cents()).alias("_c"))
         .select("prod_id", *_discount_columns(F.col("_c")))
     )
 
@@ -95,7 +103,7 @@ def avg_basket_width(sales: DataFrame) -> DataFrame:
 
 
 def _txn_revenue(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("txn_id").agg(F.sum(_revenue).alias("revenue"))
+    return sales.groupBy("txn_id").agg(F.sum(_revenue()).alias("revenue"))
 
 
 def median_revenue(sales: DataFrame) -> DataFrame:
@@ -120,7 +128,7 @@ def avg_discount(sales: DataFrame) -> DataFrame:
     """Mean discount value per transaction: total discount over distinct transactions."""
     return sales.agg(
         (
-            F.sum(_discount_cents).cast("double")
+            F.sum(_discount_cents()).cast("double")
             / (F.lit(100.0) * F.count_distinct("txn_id"))
         ).alias("avg_discount")
     )
@@ -159,11 +167,11 @@ def product_summary(sales: DataFrame) -> DataFrame:
     """Per product: units, revenue, exact discount, transactions and share of all revenue."""
     per_product = sales.groupBy("prod_id").agg(
         F.sum("qty").cast("bigint").alias("quantity"),
-        F.sum(_revenue).cast("bigint").alias("revenue"),
-        F.sum(_discount_cents).alias("_c"),
+        F.sum(_revenue()).cast("bigint").alias("revenue"),
+        F.sum(_discount_cents()).alias("_c"),
         F.count_distinct("txn_id").alias("txns"),
     )
-    total = sales.agg(F.sum(_revenue)).scalar()
+    total = sales.agg(F.sum(_revenue())).scalar()
     return per_product.select(
         "prod_id",
         "quantity",

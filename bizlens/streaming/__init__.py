@@ -1,0 +1,19 @@
+"""Incremental versions of the ledger reports on Structured Streaming."""
+
+from bizlens.streaming.ledger import (
+    balance_stream,
+    bank_balance_stream,
+    bank_monthly_net_stream,
+    monthly_net_stream,
+    read_ledger_stream,
+    upsert_partitions,
+)
+
+__all__ = [
+    "balance_stream",
+    "bank_balance_stream",
+    "bank_monthly_net_stream",
+    "monthly_net_stream",
+    "read_ledger_stream",
+    "upsert_partitions",
+]

@@ -31,8 +31,12 @@ def spark_type(duck_type: str) -> str:
 
 
 def job_for(name: str):
-    module = importlib.import_module(DOMAIN_MODULES[name.split("_", 1)[0]])
-    return getattr(module, name)
+    modules = DOMAIN_MODULES[name.split("_", 1)[0]]
+    for module_name in (modules,) if isinstance(modules, str) else modules:
+        module = importlib.import_module(module_name)
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
