@@ -11,7 +11,7 @@ from bizlens.operators.storage import output_root, shared_dir, write_split, writ
 from bizlens.operators.temporal import (
     anchored_dates,
     daily_balances,
-    drifting_monthly_dates,
+    explode_drifting_dates,
     month_starts,
     running_total,
 )
@@ -22,7 +22,7 @@ __all__ = [
     "broadcast_if_small",
     "daily_balances",
     "distinct_share",
-    "drifting_monthly_dates",
+    "explode_drifting_dates",
     "exact_percentiles",
     "month_starts",
     "output_root",

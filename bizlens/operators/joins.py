@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 100_000
+# Largest lookup table, by the optimiser's size estimate, that is shipped to every executor.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's size estimate of ``df`` in bytes (the figure Spark itself uses when it
+    decides on a broadcast join). Reading it runs no job."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unmarked, and the
-    planner falls back to a shuffled join (or to a runtime broadcast if adaptive execution finds
-    it small after all).
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    A larger table is returned unmarked, and the planner falls back to a shuffled join (or to a
+    runtime broadcast if adaptive execution measures it small after all).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

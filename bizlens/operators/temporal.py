@@ -50,29 +50,43 @@ def month_starts(first: Column, last: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
-def drifting_monthly_dates(start: Column, end: Column) -> Column:
-    """Monthly dates stepped from the previous date, kept while the previous date is before
-    ``end`` minus one month.
-
-    Each step adds one calendar month to the previous date (clamped to month end), so a plan
-    started on Jan 31 continues Feb 29, Mar 29, ... A NULL ``end`` yields ``[start]``.
-
-    The candidate list is built by folding over ``1..n``, where ``n`` is the calendar-month gap
-    between ``start`` and ``end``. No candidate beyond ``n`` can qualify, because the n-th date
-    already falls in ``end``'s month.
-    """
+def _drifting_candidates(start: Column, end: Column) -> Column:
     n = F.greatest(
         (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start)), F.lit(1)
     )
-    steps = F.aggregate(
-        F.sequence(F.lit(1), n),
-        F.array(start),
-        lambda acc, _: F.concat(acc, F.array(F.add_months(F.element_at(acc, -1), 1))),
+    return F.when(end.isNull(), F.array(start)).otherwise(
+        F.aggregate(
+            F.sequence(F.lit(1), n),
+            F.array(start),
+            lambda acc, _: F.concat(acc, F.array(F.add_months(F.element_at(acc, -1), 1))),
+        )
     )
+
+
+def _keep_drifting_prefix(candidates: Column, end: Column) -> Column:
     limit = F.add_months(end, -1)
-    # element_at is 1-based, so element_at(steps, i) is the predecessor of 0-based slot i.
-    kept = F.filter(steps, lambda _, i: (i == 0) | (F.element_at(steps, i) < limit))
-    return F.when(end.isNull(), F.array(start)).otherwise(kept)
+    before = F.size(F.filter(candidates, lambda d: d < limit))
+    return F.when(end.isNull(), candidates).otherwise(F.slice(candidates, 1, before + 1))
+
+
+def explode_drifting_dates(df: DataFrame, start: str, end: Column, name: str) -> DataFrame:
+    """One row per monthly date stepped from the previous date, kept while the previous date
+    is before ``end`` minus one month.
+
+    Each step adds one calendar month to the previous date (clamped to month end), so a plan
+    started on Jan 31 continues Feb 29, Mar 29, ... A NULL ``end`` keeps only the start.
+
+    The candidates are built by folding over ``1..n``, where ``n`` is the calendar-month gap
+    between ``start`` and ``end``: no later step can qualify, because step ``n`` already falls
+    in ``end``'s month. The dates increase, so the kept dates are a prefix: the start plus one
+    date per candidate before the limit. The candidate array is computed in its own projection,
+    so the optimiser evaluates the fold once per row, and only kept dates become rows.
+    """
+    staged = df.withColumn("_end", end).withColumn(
+        "_candidates", _drifting_candidates(F.col(start), F.col("_end"))
+    )
+    kept = _keep_drifting_prefix(F.col("_candidates"), F.col("_end"))
+    return staged.withColumn(name, F.explode(kept)).drop("_candidates", "_end")
 
 
 def anchored_dates(effective: Column, months_per_period: Column, first_index: Column,

@@ -28,7 +28,7 @@ from bizlens.functions import (
 from bizlens.operators import (
     anchored_dates,
     distinct_share,
-    drifting_monthly_dates,
+    explode_drifting_dates,
     month_starts,
     output_root,
     period_growth,
@@ -355,10 +355,10 @@ def payments(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
         .when(nxt.isNull() | (nxt > year_end), year_end)
         .otherwise(nxt)
     )
-    steps = iv.select(
-        "customer_id", "plan_id", "plan_name", "price", "start_date",
-        F.explode(drifting_monthly_dates(F.col("start_date"), end)).alias("payment_date"),
-    ).filter(F.col("plan_id").isin(*PAID_PLANS) & _in_year(F.col("payment_date"), year))
+    paid = iv.filter(F.col("plan_id").isin(*PAID_PLANS))
+    steps = explode_drifting_dates(paid, "start_date", end, "payment_date").filter(
+        _in_year(F.col("payment_date"), year)
+    )
     return _priced_steps(steps, "plan_id")
 
 
@@ -378,10 +378,8 @@ def subscriber_months(
         .when(nxt.isNull() | (nxt >= late), date_lit(horizon))
         .otherwise(nxt)
     )
-    steps = plan_intervals(subs).select(
-        "customer_id", "plan_id", "plan_name", "price", "start_date",
-        F.explode(drifting_monthly_dates(F.col("start_date"), end)).alias("payment_date"),
-    ).filter(F.col("plan_id") != CHURN)
+    paid = plan_intervals(subs).filter(F.col("plan_id") != CHURN)
+    steps = explode_drifting_dates(paid, "start_date", end, "payment_date")
     return _priced_steps(steps, "start_date")
 
 

@@ -16,7 +16,7 @@ from bizlens.functions import (
     timestamp_from_text,
     trunc_div,
 )
-from bizlens.operators import drifting_monthly_dates
+from bizlens.operators import explode_drifting_dates
 
 
 def test_placeholders_are_missing(spark):
@@ -99,13 +99,17 @@ def _drift(start: dt.date, end: dt.date | None) -> list[dt.date]:
 
 def test_drifting_monthly_steps_match_a_plain_loop(spark):
     rnd = random.Random(11)
-    base = dt.date(2020, 1, 1)
     pairs = [(dt.date(2020, 1, 31), dt.date(2020, 7, 5)), (dt.date(2020, 10, 31), dt.date(2020, 12, 31)),
-             (dt.date(2020, 3, 1), None), (dt.date(2020, 5, 5), dt.date(2020, 4, 1))]
-    for _ in range(400):
-        s = base + dt.timedelta(days=rnd.randint(0, 480))
-        pairs.append((s, s + dt.timedelta(days=rnd.randint(-40, 500))))
-    df = spark.createDataFrame(pairs, "s DATE, e DATE")
-    got = df.select("s", "e", drifting_monthly_dates(F.col("s"), F.col("e")).alias("d")).collect()
-    for r in got:
-        assert r.d == _drift(r.s, r.e), (r.s, r.e)
+             (dt.date(2020, 3, 1), None), (dt.date(2020, 5, 5), dt.date(2020, 4, 1)),
+             (dt.date(2099, 12, 31), dt.date(2101, 5, 1)), (dt.date(2023, 8, 31), dt.date(2024, 8, 1))]
+    for _ in range(3000):
+        s = dt.date(2018, 1, 1) + dt.timedelta(days=rnd.randint(0, 365 * 8))
+        if rnd.random() < 0.5:  # month ends are where the day drifts
+            s = s.replace(day=1) + dt.timedelta(days=rnd.choice([-1, -2, -3]))
+        pairs.append((s, s + dt.timedelta(days=rnd.randint(-40, 900))))
+    df = spark.createDataFrame([(i, s, e) for i, (s, e) in enumerate(pairs)], "i INT, s DATE, e DATE")
+    got = {}
+    for r in explode_drifting_dates(df, "s", F.col("e"), "d").collect():
+        got.setdefault(r.i, []).append(r.d)
+    for i, (s, e) in enumerate(pairs):
+        assert sorted(got[i]) == _drift(s, e), (s, e)
