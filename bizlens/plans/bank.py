@@ -179,6 +179,14 @@ def stint_percentiles_approx(
     )
 
 
+def stint_by_region_node(nodes: DataFrame) -> DataFrame:
+    """Closed stints and their unrounded mean length per region and node."""
+    return closed_stints(nodes).groupBy("region_id", "node_id").agg(
+        F.count(F.lit(1)).alias("stints"),
+        (F.sum("days").cast("double") / F.count(F.lit(1))).alias("avg_days"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Ledger
 
@@ -518,6 +526,10 @@ def bank_avg_stint_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_stint_merged(_nodes(spark, data_dir))
 
 
+def bank_stint_by_region_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stint_by_region_node(_nodes(spark, data_dir))
+
+
 def bank_stint_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stint_percentiles(_nodes(spark, data_dir))
 

@@ -850,7 +850,7 @@ def _net(income: Column, km_cost: Column) -> Column:
 
 
 def net_income(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Delivered income minus the per-km fee, paid once per pizza (as the source computes it)."""
+    """Delivered income minus the per-km fee, paid once per pizza (as the books compute it)."""
     runs = _runs_exact(runner_orders).filter("delivered").select("order_id", "km")
     totals = _order_totals(orders).join(runs, "order_id")
     km = F.coalesce(F.col("km"), F.lit(0).cast(_DISTANCE))

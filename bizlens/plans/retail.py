@@ -9,7 +9,7 @@ discount; ``discount`` is a percentage, so a line's discount value is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import round_ratio, share_pct
@@ -137,13 +137,14 @@ def avg_discount(sales: DataFrame) -> DataFrame:
 def member_split(sales: DataFrame) -> DataFrame:
     """Distinct transactions per member flag and their share of all transactions.
 
-    One aggregation counts the member, non-member and overall distinct transactions; the
-    result is unpivoted into a row per flag value that occurs.
+    Lines are first reduced to one row per transaction with a flag for each member value seen
+    on it (a transaction whose lines disagree counts under both), then counted once.
     """
-    counts = sales.agg(
-        F.count_distinct(F.when(F.col("member"), F.col("txn_id"))).alias("t"),
-        F.count_distinct(F.when(~F.col("member"), F.col("txn_id"))).alias("f"),
-        F.count_distinct("txn_id").alias("all"),
+    per_txn = sales.groupBy("txn_id").agg(
+        F.bool_or(F.col("member")).alias("t"), F.bool_or(~F.col("member")).alias("f")
+    )
+    counts = per_txn.agg(
+        F.count_if("t").alias("t"), F.count_if("f").alias("f"), F.count(F.lit(1)).alias("all")
     )
     rows = F.explode(
         F.array(
@@ -164,14 +165,24 @@ def basket_products(sales: DataFrame) -> DataFrame:
 
 
 def product_summary(sales: DataFrame) -> DataFrame:
-    """Per product: units, revenue, exact discount, transactions and share of all revenue."""
-    per_product = sales.groupBy("prod_id").agg(
+    """Per product: units, revenue, exact discount, transactions and share of all revenue.
+
+    Lines are reduced to (product, transaction) first, so the distinct transaction count is a
+    plain count at the second level. The revenue total comes from the per-product rows, whose
+    number is bounded by the catalogue.
+    """
+    per_pair = sales.groupBy("prod_id", "txn_id").agg(
+        F.sum("qty").alias("qty"),
+        F.sum(_revenue()).alias("revenue"),
+        F.sum(_discount_cents()).alias("cents"),
+    )
+    per_product = per_pair.groupBy("prod_id").agg(
         F.sum("qty").cast("bigint").alias("quantity"),
-        F.sum(_revenue()).cast("bigint").alias("revenue"),
-        F.sum(_discount_cents()).alias("_c"),
-        F.count_distinct("txn_id").alias("txns"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        F.sum("cents").alias("_c"),
+        F.count(F.lit(1)).alias("txns"),
     )
-    total = sales.agg(F.sum(_revenue())).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())
     return per_product.select(
         "prod_id",
         "quantity",
@@ -182,6 +193,23 @@ def product_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def member_summary(sales: DataFrame) -> DataFrame:
+    """Per member flag of the line: transactions, units, revenue, exact discount and mean
+    revenue per transaction (a transaction whose lines disagree counts under both flags)."""
+    per_txn = sales.groupBy("member", "txn_id").agg(
+        F.sum("qty").alias("qty"),
+        F.sum(_revenue()).alias("revenue"),
+        F.sum(_discount_cents()).alias("cents"),
+    )
+    return per_txn.groupBy("member").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("qty").cast("bigint").alias("quantity"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        (F.sum("cents").cast("double") / F.lit(100.0)).alias("discount"),
+        (F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("avg_txn_revenue"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -266,3 +294,7 @@ def retail_basket_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_summary(_sales(spark, data_dir))
+
+
+def retail_member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return member_summary(_sales(spark, data_dir))

@@ -340,7 +340,7 @@ def _priced_steps(steps: DataFrame, tie: str) -> DataFrame:
 
 
 def payments(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """One year's payments as the source system computes them.
+    """One year's payments as the billing system computes them.
 
     Each interval ends at the next event, or at the year's end when there is none or it falls
     after the year; an annual or churn interval with no next event emits its start only. Dates
@@ -365,7 +365,7 @@ def payments(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 def subscriber_months(
     subs: DataFrame, horizon: dt.date = HORIZON, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Monthly steps held on a paid plan up to the data horizon, as the source computes them.
+    """Monthly steps held on a paid plan up to the data horizon, as the billing system computes them.
 
     As :func:`payments`, but an interval with no next event, or whose next event falls after
     ``year``, runs to ``horizon``; annual plans also step monthly; there is no year filter; and
@@ -487,7 +487,7 @@ def base_growth_distinct(subs: DataFrame, horizon: dt.date = HORIZON) -> DataFra
 
 def customer_lifecycle(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """One row per customer: trial date, first paid plan, current plan, churn and the year's
-    payments as the source computes them."""
+    payments as the billing system computes them."""
     order = F.struct("start_date", "plan_id")
     paid = F.col("plan_id").isin(*PAID_PLANS)
     per_customer = events(subs).groupBy("customer_id").agg(
@@ -509,6 +509,19 @@ def customer_lifecycle(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
+def monthly_revenue(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Payments and revenue per month of ``year``, from the billing system's payment table."""
+    return (
+        payments(subs, year)
+        .groupBy(year_month(F.col("payment_date")).alias("year_month"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("amount").cast(MONEY).alias("revenue"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -621,3 +634,7 @@ def subs_base_growth_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subs_customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_lifecycle(_subs(spark, data_dir))
+
+
+def subs_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_revenue(_subs(spark, data_dir))

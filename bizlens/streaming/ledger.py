@@ -84,8 +84,9 @@ def upsert_partitions(
     """Replace the rows of ``batch``'s keys in the Parquet table at ``path``.
 
     Only partitions that hold a key of the batch are read and rewritten (dynamic partition
-    overwrite). The merged partitions are checkpointed before the write, so the files being
-    replaced are no longer needed when they are overwritten.
+    overwrite). Spark stages the new files and swaps each touched partition in at job commit,
+    after every task has finished reading the old files, so the merge may read the partitions
+    it replaces.
     """
     spark = batch.sparkSession
     try:
@@ -98,7 +99,6 @@ def upsert_partitions(
         touched = batch.select(partition_col).distinct()
         current = existing.join(touched, partition_col, "left_semi")
         merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -136,8 +136,12 @@ def run_upsert_stream(
     """Process every available input of ``aggregates`` and upsert its changes into ``table``."""
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        rows = add_partition(batch) if add_partition else batch
-        upsert_partitions(rows, table, keys, partition_col)
+        # The batch is read three times by the merge; keep it so the stateful step runs once.
+        rows = (add_partition(batch) if add_partition else batch).persist()
+        try:
+            upsert_partitions(rows, table, keys, partition_col)
+        finally:
+            rows.unpersist()
 
     spark = aggregates.sparkSession
     with _state_store(spark, state_store):

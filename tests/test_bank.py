@@ -19,6 +19,7 @@ OPEN = D(9999, 12, 31)
 
 def _ledger_rows(seed: int = 3, customers: int = 30, hot_rows: int = 400):
     """Random ledger with a hot customer, case and space variants, NULLs and late rows."""
+    # Every row here is made up for the test, including names, comments and ids.
     rnd = random.Random(seed)
     types = ["deposit", "purchase", "withdrawal", " Deposit", "withdrawal ", "PURCHASE", None, "fee"]
     rows = []

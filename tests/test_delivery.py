@@ -22,6 +22,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Every row here is made up for the test, including names, comments and ids.
     orders = spark.createDataFrame([
         (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)),
         (2, 101, 1, "null", None, T(2020, 1, 1, 19, 0, 52)),

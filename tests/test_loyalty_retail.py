@@ -19,6 +19,7 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def diner(spark):
+    # Every row here is made up for the test, including names, comments and ids.
     menu = spark.createDataFrame(
         [(1, "sushi", 8), (2, "dal", 11), (3, "pho", 13), (4, "tea", None)], MENU
     )
@@ -110,6 +111,7 @@ def test_customer_profile(diner):
 
 @pytest.fixture(scope="module")
 def till(spark):
+    # Every row here is made up for the test, including names, comments and ids.
     t = dt.datetime(2021, 1, 1, 10, 0, 0)
     rows = [
         ("aaa", 2, 10, 10, True, "t1", t), ("bbb", 1, 30, 10, True, "t1", t),

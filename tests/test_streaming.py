@@ -16,6 +16,7 @@ LEDGER = "customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT"
 
 def _chunks(seed: int = 8):
     """Ledger rows in arrival order: dated batches, then late rows with earlier dates."""
+    # Every row here is made up for the test, including names, comments and ids.
     rnd = random.Random(seed)
     types = ["deposit", "purchase", "withdrawal", " Deposit", "withdrawal ", None]
     chunks = []
