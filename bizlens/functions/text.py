@@ -36,14 +36,13 @@ def normalized_type(c: Column) -> Column:
 def parse_id_list(c: Column) -> Column:
     """A comma-separated id list as ``array<int>`` in written order, repeats kept.
 
-    Missing text gives an empty array; pieces that are not whole numbers are dropped.
+    Missing text gives an empty array; pieces that are not whole numbers are dropped. The text
+    is split at commas with their surrounding spaces, each piece is read as an integer
+    (``try_cast`` leaves NULL where it cannot be) and the NULLs are removed, all without
+    per-element lambdas.
     """
-    pieces = F.transform(F.split(c, ","), lambda p: F.trim(p))
-    ids = F.transform(
-        pieces, lambda p: F.when(p.rlike(WHOLE_NUMBER_RE), p.try_cast("int"))
-    )
-    parsed = F.filter(ids, lambda x: x.isNotNull())
-    return F.when(is_missing(c), F.array().cast("array<int>")).otherwise(parsed)
+    ids = F.split(F.trim(c), " *, *").try_cast("array<int>")
+    return F.when(is_missing(c), F.array().cast("array<int>")).otherwise(F.array_compact(ids))
 
 
 def list_length(c: Column) -> Column:
