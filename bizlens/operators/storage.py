@@ -5,7 +5,8 @@ and hand back a DataFrame read from what was written. Reading the written files
 so later jobs do not recompute the inputs and a lost executor only costs re-reading files.
 
 Tables go under an explicit output directory when one is given. Otherwise they go under the
-shared folder the cluster names in ``spark.checkpoint.dir``, which every executor can reach.
+shared folder the cluster names in ``spark.checkpoint.dir`` (or, without one, the warehouse
+folder), which every executor can reach.
 """
 
 from __future__ import annotations
@@ -16,7 +17,11 @@ TABLES_SUBDIR = "bizlens-tables"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
+    """The cluster's shared folder for published tables and stream checkpoints.
+
+    This is ``spark.checkpoint.dir`` when the session names one, and otherwise the session's
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -25,10 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext.setCheckpointDir adds a per-application folder; keep the shared parent.
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir to a location every executor "
-        "can reach, or pass out_dir explicitly."
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def output_root(spark: SparkSession, out_dir: str | None) -> str:
