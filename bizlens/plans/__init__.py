@@ -14,7 +14,7 @@ from importlib import resources
 DOMAIN_MODULES = {
     "loyalty": "bizlens.plans.loyalty",
     "delivery": "bizlens.plans.delivery",
-    "table": "bizlens.plans.delivery",
+    "table": ("bizlens.plans.tables", "bizlens.plans.delivery"),
     "subs": "bizlens.plans.subscriptions",
     "bank": ("bizlens.plans.bank", "bizlens.streaming.ledger"),
     "retail": "bizlens.plans.retail",

@@ -47,3 +47,25 @@ def test_payments_table_is_stored_per_year(spark, tmp_path_factory):
     assert first == second == 12
     stored = spark.read.parquet(f"{out}/subs_payments")
     assert stored.select("year").distinct().collect()[0].year == 2020
+
+
+def test_conform_fails_on_unreadable_values(spark):
+    import pytest
+
+    from bizlens.plans import tables
+
+    good = spark.createDataFrame([("1", "2020-01-01")], "a STRING, b STRING")
+    typed = tables.conform(good, "a INT, b DATE")
+    assert typed.first().asDict() == {"a": 1, "b": dt.date(2020, 1, 1)}
+    bad = spark.createDataFrame([("x", "2020-01-01")], "a STRING, b STRING")
+    with pytest.raises(Exception):
+        tables.conform(bad, "a INT, b DATE").collect()
+    with pytest.raises(ValueError):
+        tables.conform(good, "a INT, c DATE")
+
+
+def test_scan_is_sorted(spark):
+    from bizlens.plans import tables
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k INT")
+    assert [r.k for r in tables.scan(df, ["k"]).collect()] == [1, 2, 3]
