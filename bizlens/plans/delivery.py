@@ -58,6 +58,9 @@ RUN_TARGET_TYPES: Mapping[str, str] = {
     "cancellation": "string",
 }
 
+# Largest run of item numbers generated from one array when identical pizzas are expanded.
+ITEM_CHUNK = 4096
+
 _DISTANCE = "decimal(18,3)"
 _MONEY = "decimal(18,2)"
 
@@ -77,9 +80,15 @@ def item_lists(orders: DataFrame) -> DataFrame:
     """One row per pizza with both modifier lists parsed to ``array<int>`` and an item number.
 
     ``item_seq`` numbers an order's rows by pizza id, then exclusions, then extras (arrays
-    compare element by element, a prefix first); identical rows get consecutive numbers. The
-    window is the one shuffle by ``order_id`` that all item-level reports share.
+    compare element by element, a prefix first); customer and time only break ties between rows
+    that differ outside those keys. Identical rows get consecutive numbers.
+
+    Identical pizzas of an order are first collapsed into one row with a count (map-side, before
+    any shuffle), the collapsed rows are numbered with one window per order, and each count is
+    expanded back into its item numbers in chunks of at most ``ITEM_CHUNK``. A block of
+    identical rows, however large, is therefore never sorted or held as one array.
     """
+    keys = ["pizza_id", "exclusions", "extras", "customer_id", "order_time"]
     parsed = orders.select(
         "order_id",
         "customer_id",
@@ -88,13 +97,20 @@ def item_lists(orders: DataFrame) -> DataFrame:
         parse_id_list(F.col("extras")).alias("extras"),
         "order_time",
     )
-    # Customer and time only break ties between rows that differ outside the sort keys.
-    w = Window.partitionBy("order_id").orderBy(
-        "pizza_id", "exclusions", "extras", "customer_id", "order_time"
+    kinds = parsed.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("order_id").orderBy(*keys).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    kinds = kinds.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1)
+    chunk = F.lit(ITEM_CHUNK)
+    chunks = kinds.withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk)))
     )
-    return parsed.select(
+    lo = F.col("_first") + F.col("_c") * chunk
+    hi = F.least(F.col("_first") + F.col("_n") - 1, lo + chunk - 1)
+    return chunks.select(
         "order_id",
-        F.row_number().over(w).cast("int").alias("item_seq"),
+        F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("item_seq"),
         "customer_id",
         "pizza_id",
         "exclusions",

@@ -199,3 +199,18 @@ def test_add_product_replaces_and_is_repeatable(tables):
     assert sorted((r.pizza_id, r.pizza_name) for r in replaced.collect()) == [
         (1, "Meatlovers"), (2, "Garden")
     ]
+
+
+def test_item_numbers_for_a_hot_block_of_identical_pizzas(spark):
+    # Made-up order: one pizza description repeated far beyond an expansion chunk.
+    t = T(2020, 5, 1, 12, 0, 0)
+    hot = [(9, 1, 2, "4", "1", t)] * (2 * delivery.ITEM_CHUNK + 1808)
+    rows = hot + [(9, 1, 1, "", "", t), (9, 1, 2, "4", "", t), (9, 1, 2, "4", "1, 5", t)]
+    items = delivery.item_lists(spark.createDataFrame(rows, ORDERS)).collect()
+    seqs = sorted(r.item_seq for r in items)
+    assert seqs == list(range(1, len(rows) + 1))
+    by_seq = {r.item_seq: (r.pizza_id, tuple(r.exclusions), tuple(r.extras)) for r in items}
+    assert by_seq[1] == (1, (), ())
+    assert by_seq[2] == (2, (4,), ())
+    assert {by_seq[i] for i in range(3, 3 + len(hot))} == {(2, (4,), (1,))}
+    assert by_seq[len(rows)] == (2, (4,), (1, 5))
