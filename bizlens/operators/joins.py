@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int | None:
     """The optimiser's size estimate of ``df`` in bytes (the figure Spark itself uses when it
-    decides on a broadcast join). Reading it runs no job."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    decides on a broadcast join), or None where the session does not expose it. Reading it runs
+    no job."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+    except AttributeError:
+        return None
     return int(str(stats.sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
 
-    A larger table is returned unmarked, and the planner falls back to a shuffled join (or to a
-    runtime broadcast if adaptive execution measures it small after all).
+    A larger table, or one whose size is unknown, is returned unmarked, and the planner falls
+    back to its own size threshold: a shuffled join, or a runtime broadcast if adaptive execution
+    measures the table small after all.
     """
-    if estimated_bytes(df) <= max_bytes:
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df

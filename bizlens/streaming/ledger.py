@@ -36,10 +36,15 @@ _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+    """Whether ``path`` is a folder, asked of the cluster's file system (False if it cannot be
+    asked, which streams the table as a single file)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(p).isDirectory()
+    except AttributeError:
+        return False
 
 
 def read_ledger_stream(
