@@ -17,7 +17,7 @@ Reports that only need counts per modifier combination aggregate to those combin
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
