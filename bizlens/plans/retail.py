@@ -210,6 +210,27 @@ def member_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def discount_bands(sales: DataFrame, width: int = 5) -> DataFrame:
+    """Lines grouped into discount bands of ``width`` percentage points ('0-4 %', '5-9 %', ...):
+    transactions, units, revenue and exact discount per band."""
+    band = F.floor(F.col("discount") / width)
+    label = F.concat(
+        (band * width).cast("string"), F.lit("-"), (band * width + width - 1).cast("string"),
+        F.lit(" %"),
+    )
+    per_band = sales.groupBy(band.alias("_band"), label.alias("band"), "txn_id").agg(
+        F.sum("qty").alias("qty"),
+        F.sum(_revenue()).alias("revenue"),
+        F.sum(_discount_cents()).alias("cents"),
+    )
+    return per_band.groupBy("_band", "band").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("qty").cast("bigint").alias("quantity"),
+        F.sum("revenue").cast("bigint").alias("revenue"),
+        (F.sum("cents").cast("double") / F.lit(100.0)).alias("discount"),
+    ).select("band", "txns", "quantity", "revenue", "discount")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -298,3 +319,7 @@ def retail_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_summary(_sales(spark, data_dir))
+
+
+def retail_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount_bands(_sales(spark, data_dir))
