@@ -87,10 +87,18 @@ def visit_days(sales: DataFrame) -> DataFrame:
 
 
 def first_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Distinct products bought on each customer's first day with a menu sale."""
-    s = menu_sales(sales, menu).select("customer_id", "order_date", "product_name")
-    first = s.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return _rows_on_day(s, first).select("customer_id", "product_name").distinct()
+    """Distinct products bought on each customer's first day with a menu sale.
+
+    Sales are reduced to distinct (customer, day, product) rows first, so the per-customer
+    window runs over at most one row per day and product, and the table is scanned once.
+    """
+    s = menu_sales(sales, menu).select("customer_id", "order_date", "product_name").distinct()
+    first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
+    return (
+        s.withColumn("_first", first_day)
+        .filter(F.col("order_date") == F.col("_first"))
+        .select("customer_id", "product_name")
+    )
 
 
 def _purchases(sales: DataFrame, menu: DataFrame, with_customer: bool = True) -> DataFrame:
