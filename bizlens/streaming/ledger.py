@@ -168,6 +168,14 @@ def _locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | Non
     return table, checkpoint
 
 
+def _published(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The published table, or an empty one when no micro-batch has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def bucket_of(customer: str, buckets: int = BALANCE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(customer)), F.lit(buckets)).cast("int")
 
@@ -187,9 +195,9 @@ def balance_stream(
         add_partition=lambda b: b.withColumn("bucket", bucket_of("customer_id")),
         state_store=state_store,
     )
-    stored = spark.read.schema(
-        "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE, bucket INT"
-    ).parquet(table)
+    stored = _published(
+        spark, table, "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE, bucket INT"
+    )
     return stored.select("customer_id", "balance", "txns", "last_txn_date")
 
 
@@ -207,9 +215,7 @@ def monthly_net_stream(
         aggregates, table, checkpoint, ["customer_id", "year_month"], "year_month",
         state_store=state_store,
     )
-    stored = spark.read.schema(
-        "customer_id BIGINT, amount BIGINT, year_month STRING"
-    ).parquet(table)
+    stored = _published(spark, table, "customer_id BIGINT, amount BIGINT, year_month STRING")
     return stored.select("customer_id", "year_month", "amount")
 
 

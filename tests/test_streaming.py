@@ -65,3 +65,13 @@ def test_streams_resume_without_loss_or_double_counting(spark):
     )
     got = sorted((r.customer_id, r.balance, r.txns, r.last_txn_date) for r in balances.collect())
     assert got == expected_balances
+
+
+def test_streams_over_an_empty_ledger_publish_empty_tables(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    data = f"{work}/data"
+    spark.createDataFrame([], LEDGER).write.parquet(f"{data}/customer_transactions.parquet")
+    balances = ledger.balance_stream(spark, data, f"{work}/balances", f"{work}/ck_b")
+    monthly = ledger.monthly_net_stream(spark, data, f"{work}/monthly", f"{work}/ck_m")
+    assert balances.count() == 0 and monthly.count() == 0
+    assert monthly.columns == ["customer_id", "year_month", "amount"]
