@@ -7,7 +7,13 @@ from bizlens.operators.metrics import (
     exact_percentiles,
     period_growth,
 )
-from bizlens.operators.storage import output_root, shared_dir, write_split, write_table
+from bizlens.operators.storage import (
+    output_root,
+    read_current,
+    shared_dir,
+    write_split,
+    write_table,
+)
 from bizlens.operators.temporal import (
     anchored_dates,
     daily_balances,
@@ -27,6 +33,7 @@ __all__ = [
     "month_starts",
     "output_root",
     "period_growth",
+    "read_current",
     "running_total",
     "shared_dir",
     "write_split",

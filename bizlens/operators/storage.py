@@ -4,6 +4,11 @@ Jobs that publish a table (a cleaned item table, a payments table, a quarantine)
 and hand back a DataFrame read from what was written. Reading the written files cuts the lineage,
 so later jobs do not recompute the inputs and a lost executor only costs re-reading files.
 
+Tables are append-only. Each run adds a new snapshot, a ``snapshot=<time>-<id>`` partition of
+the table's folder, and the table's current content is its latest snapshot (see
+:func:`read_current`). A new run therefore replaces the published table without deleting
+anything; earlier snapshots stay until the owner of the storage expires them.
+
 Tables go under an explicit output directory when one is given. Otherwise they go under the
 shared folder the cluster names in ``spark.checkpoint.dir`` (or, without one, the warehouse
 folder), which every executor can reach.
@@ -11,9 +16,16 @@ folder), which every executor can reach.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES_SUBDIR = "bizlens-tables"
+SNAPSHOT = "snapshot"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,17 +52,41 @@ def output_root(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_dir(spark)}/{TABLES_SUBDIR}"
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
+def new_snapshot_id() -> str:
+    """A snapshot name that sorts by creation time and is unique across concurrent runs."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _read_snapshot(
+    spark: SparkSession, path: str, snapshot: str, schema: StructType | None
 ) -> DataFrame:
-    """Write ``df`` over ``path`` as Parquet and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """The rows of one snapshot of ``path`` (an empty table if that snapshot holds no rows)."""
+    folder = f"{path}/{SNAPSHOT}={snapshot}"
+    try:
+        stored = spark.read.option("basePath", path).parquet(folder)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    return stored.drop(SNAPSHOT)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Append ``df`` to the table at ``path`` as a new snapshot and return the stored rows."""
+    snapshot = new_snapshot_id()
+    df.withColumn(SNAPSHOT, F.lit(snapshot)).write.mode("append").partitionBy(SNAPSHOT).parquet(
+        path
+    )
+    stored = _read_snapshot(df.sparkSession, path, snapshot, df.schema)
+    return stored.select(*df.columns)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot of a published table."""
+    snapshots = spark.read.option("basePath", path).parquet(path).select(SNAPSHOT).distinct()
+    latest = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    return _read_snapshot(spark, path, latest, None)
 
 
 def write_split(
@@ -63,17 +99,16 @@ def write_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the rows where ``keep`` is true and the others as two tables, in one pass.
 
-    The rows are tagged once and written as two partitions of ``path``
+    The rows are tagged once and appended as two partitions of a new snapshot of ``path``
     (``status=<kept_name>`` and ``status=<set_aside_name>``), so the input is scanned a single
     time however large it is. ``kept_columns`` may rewrite the kept rows (for example to
     normalise a column); rows set aside are written exactly as they came. Returns the two stored
     tables.
     """
-    from pyspark.sql import functions as F
-
     cols = df.columns
     kept_exprs = kept_columns or [F.col(c) for c in cols]
     ok = F.coalesce(keep, F.lit(False))
+    snapshot = new_snapshot_id()
     tagged = df.select(
         *[
             F.when(ok, k).otherwise(F.col(c)).alias(c)
@@ -81,10 +116,11 @@ def write_split(
         ],
         F.when(ok, F.lit(kept_name)).otherwise(F.lit(set_aside_name)).alias("status"),
     )
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
-    # Reading the folder with the partition column in the schema tolerates an empty side.
-    stored = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    tagged.withColumn(SNAPSHOT, F.lit(snapshot)).write.mode("append").partitionBy(
+        SNAPSHOT, "status"
+    ).parquet(path)
+    stored = _read_snapshot(df.sparkSession, path, snapshot, tagged.schema)
     return (
-        stored.filter(F.col("status") == kept_name).drop("status"),
-        stored.filter(F.col("status") == set_aside_name).drop("status"),
+        stored.filter(F.col("status") == kept_name).select(*cols),
+        stored.filter(F.col("status") == set_aside_name).select(*cols),
     )

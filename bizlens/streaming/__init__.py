@@ -1,19 +1,21 @@
 """Incremental versions of the ledger reports on Structured Streaming."""
 
 from bizlens.streaming.ledger import (
+    append_changes,
     balance_stream,
     bank_balance_stream,
     bank_monthly_net_stream,
+    current_rows,
     monthly_net_stream,
     read_ledger_stream,
-    upsert_partitions,
 )
 
 __all__ = [
+    "append_changes",
     "balance_stream",
     "bank_balance_stream",
     "bank_monthly_net_stream",
+    "current_rows",
     "monthly_net_stream",
     "read_ledger_stream",
-    "upsert_partitions",
 ]

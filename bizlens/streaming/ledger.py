@@ -8,10 +8,10 @@ do not depend on arrival order, so the published result is the same however the
 into micro-batches.
 
 Every micro-batch emits only the keys it changed (update mode), each with its full current value.
-``foreachBatch`` upserts those rows into a published Parquet table, partitioned so that a batch
-rewrites only the partitions it touched: month partitions for the monthly table, hash buckets for
-the balance table. Re-running a batch after a failure writes the same values again, so the upsert
-is idempotent.
+``foreachBatch`` appends those rows, tagged with the batch id, to the published table's change
+log; nothing is rewritten or deleted. The table's current content is, for every key, its row
+from the latest batch (:func:`current_rows`), an upsert applied on read. A batch re-run after a
+failure appends the same values under the same batch id again, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from bizlens.operators.storage import output_root, shared_dir
 from bizlens.plans.bank import counted_ledger
 from bizlens.sources.tables import SCHEMAS, table_path
 
-BALANCE_BUCKETS = 64
 # Keeps large keyed state on local disk instead of executor heap.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -83,33 +82,24 @@ def monthly_aggregates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def upsert_partitions(
-    batch: DataFrame, path: str, keys: Sequence[str], partition_col: str
-) -> None:
-    """Replace the rows of ``batch``'s keys in the Parquet table at ``path``.
+BATCH = "_batch"
 
-    Only partitions that hold a key of the batch are read and rewritten (dynamic partition
-    overwrite). Spark stages the new files and swaps each touched partition in at job commit,
-    after every task has finished reading the old files, so the merge may read the partitions
-    it replaces.
-    """
-    spark = batch.sparkSession
+
+def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch's changed rows to the change log at ``path``."""
+    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+
+def current_rows(
+    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str
+) -> DataFrame:
+    """Each key's row from the latest batch of the change log (empty if nothing was written)."""
     try:
-        existing = spark.read.schema(batch.schema).parquet(path)
+        log = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
     except AnalysisException:
-        existing = None
-    if existing is None:
-        merged = batch
-    else:
-        touched = batch.select(partition_col).distinct()
-        current = existing.join(touched, partition_col, "left_semi")
-        merged = current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+        return spark.createDataFrame([], schema)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 @contextmanager
@@ -129,31 +119,19 @@ def _state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
             spark.conf.set(_STATE_STORE_KEY, previous)
 
 
-def run_upsert_stream(
+def run_change_stream(
     aggregates: DataFrame,
     table: str,
     checkpoint: str,
-    keys: Sequence[str],
-    partition_col: str,
-    add_partition=None,
     state_store: str | None = STATE_STORE,
 ) -> None:
-    """Process every available input of ``aggregates`` and upsert its changes into ``table``."""
-
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        # The batch is read three times by the merge; keep it so the stateful step runs once.
-        rows = (add_partition(batch) if add_partition else batch).persist()
-        try:
-            upsert_partitions(rows, table, keys, partition_col)
-        finally:
-            rows.unpersist()
-
+    """Process every available input of ``aggregates`` and log its changed rows in ``table``."""
     spark = aggregates.sparkSession
     with _state_store(spark, state_store):
         query = (
             aggregates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(apply)
+            .foreachBatch(lambda batch, batch_id: append_changes(batch, table, batch_id))
             .trigger(availableNow=True)
             .start()
         )
@@ -168,18 +146,6 @@ def _locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | Non
     return table, checkpoint
 
 
-def _published(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The published table, or an empty one when no micro-batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def bucket_of(customer: str, buckets: int = BALANCE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(customer)), F.lit(buckets)).cast("int")
-
-
 def balance_stream(
     spark: SparkSession,
     data_dir: str,
@@ -190,15 +156,11 @@ def balance_stream(
 ) -> DataFrame:
     """Bring the current-balance table up to date with the ledger stream and return it."""
     aggregates = balance_aggregates(read_ledger_stream(spark, data_dir, max_files_per_trigger))
-    run_upsert_stream(
-        aggregates, table, checkpoint, ["customer_id"], "bucket",
-        add_partition=lambda b: b.withColumn("bucket", bucket_of("customer_id")),
-        state_store=state_store,
-    )
-    stored = _published(
-        spark, table, "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE, bucket INT"
+    run_change_stream(aggregates, table, checkpoint, state_store)
+    return current_rows(
+        spark, table, ["customer_id"], ["balance", "txns", "last_txn_date"],
+        "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE",
     )
-    return stored.select("customer_id", "balance", "txns", "last_txn_date")
 
 
 def monthly_net_stream(
@@ -211,12 +173,11 @@ def monthly_net_stream(
 ) -> DataFrame:
     """Bring the monthly net table up to date with the ledger stream and return it."""
     aggregates = monthly_aggregates(read_ledger_stream(spark, data_dir, max_files_per_trigger))
-    run_upsert_stream(
-        aggregates, table, checkpoint, ["customer_id", "year_month"], "year_month",
-        state_store=state_store,
+    run_change_stream(aggregates, table, checkpoint, state_store)
+    return current_rows(
+        spark, table, ["customer_id", "year_month"], ["amount"],
+        "customer_id BIGINT, year_month STRING, amount BIGINT",
     )
-    stored = _published(spark, table, "customer_id BIGINT, amount BIGINT, year_month STRING")
-    return stored.select("customer_id", "year_month", "amount")
 
 
 def bank_balance_stream(

@@ -184,7 +184,7 @@ def test_ledger_clean_splits_every_row_once(spark, scratch_dir):
     rows = _ledger_rows(seed=9, customers=10, hot_rows=20) + [(9, D(2020, 1, 1), "deposit", -5)]
     df = spark.createDataFrame(rows, LEDGER)
     clean = bank.ledger_clean(df, f"{scratch_dir}/ledger")
-    quarantine = spark.read.parquet(f"{scratch_dir}/ledger/status=quarantine")
+    quarantine = spark.read.parquet(f"{scratch_dir}/ledger/snapshot=*/status=quarantine")
     assert clean.count() + quarantine.count() == len(rows)
     assert clean.filter(~F.col("txn_type").isin(*bank.COUNTED_TYPES)).count() == 0
     raw_types = {r.txn_type for r in quarantine.collect()}

@@ -60,7 +60,7 @@ def test_ledger_laws(spark, data):
 def test_ledger_split_is_complete(spark, data, scratch_dir):
     txns = read_table(spark, data, "customer_transactions")
     clean = bank.ledger_clean(txns, f"{scratch_dir}/ledger-{data.rsplit('/', 1)[1]}")
-    quarantine = spark.read.parquet(f"{scratch_dir}/ledger-{data.rsplit('/', 1)[1]}/status=quarantine")
+    quarantine = spark.read.parquet(f"{scratch_dir}/ledger-{data.rsplit('/', 1)[1]}/snapshot=*/status=quarantine")
     assert clean.count() + quarantine.count() == txns.count()
 
 

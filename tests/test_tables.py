@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from bizlens.operators import write_split, write_table
+from bizlens.operators import read_current, write_split, write_table
 from bizlens.plans import delivery, subscriptions
 
 
@@ -15,6 +15,9 @@ def test_write_table_replaces_the_earlier_copy(spark, scratch_dir):
     write_table(spark.range(10), path)
     again = write_table(spark.range(3), path)
     assert sorted(r.id for r in again.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in read_current(spark, path).collect()) == [0, 1, 2]
+    # nothing is deleted: the earlier snapshot is still there
+    assert spark.read.parquet(path).select("snapshot").distinct().count() == 2
 
 
 def test_split_tolerates_an_empty_side(spark, scratch_dir):
@@ -32,7 +35,7 @@ def test_rating_checks_write_valid_rows_and_a_quarantine(spark, tmp_path_factory
     out = str(data / "out")
     got = delivery.delivery_validate_ratings(spark, str(data), out)
     assert {r.rating_id: r.is_valid for r in got.collect()} == {1: True, 2: False, 3: False, 4: True}
-    quarantine = spark.read.parquet(f"{out}/order_ratings_checked/status=quarantine")
+    quarantine = spark.read.parquet(f"{out}/order_ratings_checked/snapshot=*/status=quarantine")
     assert sorted(r.rating_id for r in quarantine.collect()) == [2, 3]
 
 
