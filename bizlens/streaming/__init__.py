@@ -5,6 +5,7 @@ from bizlens.streaming.ledger import (
     balance_stream,
     bank_balance_stream,
     bank_monthly_net_stream,
+    compact,
     current_rows,
     monthly_net_stream,
     read_ledger_stream,
@@ -15,6 +16,7 @@ __all__ = [
     "balance_stream",
     "bank_balance_stream",
     "bank_monthly_net_stream",
+    "compact",
     "current_rows",
     "monthly_net_stream",
     "read_ledger_stream",

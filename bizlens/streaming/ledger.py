@@ -83,25 +83,73 @@ def monthly_aggregates(ledger: DataFrame) -> DataFrame:
 
 
 BATCH = "_batch"
+THROUGH = "through"
+# Micro-batches between consolidated snapshots of a change log.
+COMPACT_EVERY = 50
 
 
-def append_changes(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's changed rows to the change log at ``path``."""
-    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+def append_changes(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Append one micro-batch's changed rows to the table's change log."""
+    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
+        f"{table}/changes"
+    )
+
+
+def _latest_snapshot(spark: SparkSession, table: str, schema: str):
+    """The newest consolidated snapshot and the last batch it covers, or (None, None)."""
+    try:
+        snaps = spark.read.schema(f"{schema}, {THROUGH} BIGINT").parquet(f"{table}/snapshots")
+    except AnalysisException:
+        return None, None
+    through = snaps.agg(F.max(THROUGH)).first()[0]
+    if through is None:
+        return None, None
+    rows = snaps.filter(F.col(THROUGH) == through).drop(THROUGH)
+    return rows.withColumn(BATCH, F.lit(through).cast("bigint")), through
 
 
 def current_rows(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str], schema: str
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], schema: str
 ) -> DataFrame:
-    """Each key's row from the latest batch of the change log (empty if nothing was written)."""
+    """Each key's latest row: the newest snapshot, updated by the changes logged after it.
+
+    Every change file holds one batch id, so the filter on later batches lets Parquet skip the
+    files already covered by the snapshot. Empty if nothing was written yet.
+    """
+    parts = []
+    snapshot, through = _latest_snapshot(spark, table, schema)
+    if snapshot is not None:
+        parts.append(snapshot)
     try:
-        log = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
+        changes = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(f"{table}/changes")
+        if through is not None:
+            changes = changes.filter(F.col(BATCH) > through)
+        parts.append(changes)
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact(
+    spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str], schema: str,
+    through: int,
+) -> None:
+    """Append a consolidated snapshot of the table as of batch ``through``.
+
+    Nothing is removed: later reads start from this snapshot and skip the change files it
+    covers. A snapshot written twice for the same batch holds the same rows twice, which the
+    latest-row read collapses.
+    """
+    current = current_rows(spark, table, keys, values, schema)
+    current.withColumn(THROUGH, F.lit(through).cast("bigint")).write.mode("append").partitionBy(
+        THROUGH
+    ).parquet(f"{table}/snapshots")
+
+
 @contextmanager
 def _state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
     """Start a query with ``provider`` as its state store, leaving the session as it was."""
@@ -123,15 +171,26 @@ def run_change_stream(
     aggregates: DataFrame,
     table: str,
     checkpoint: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: str,
     state_store: str | None = STATE_STORE,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Process every available input of ``aggregates`` and log its changed rows in ``table``."""
+    """Process every available input of ``aggregates``, log its changed rows in ``table`` and
+    append a consolidated snapshot every ``compact_every`` batches."""
     spark = aggregates.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, table, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, keys, values, schema, batch_id)
+
     with _state_store(spark, state_store):
         query = (
             aggregates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: append_changes(batch, table, batch_id))
+            .foreachBatch(apply)
             .trigger(availableNow=True)
             .start()
         )
@@ -146,6 +205,12 @@ def _locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | Non
     return table, checkpoint
 
 
+BALANCE_SCHEMA = "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE"
+BALANCE_KEYS, BALANCE_VALUES = ["customer_id"], ["balance", "txns", "last_txn_date"]
+MONTHLY_SCHEMA = "customer_id BIGINT, year_month STRING, amount BIGINT"
+MONTHLY_KEYS, MONTHLY_VALUES = ["customer_id", "year_month"], ["amount"]
+
+
 def balance_stream(
     spark: SparkSession,
     data_dir: str,
@@ -153,14 +218,15 @@ def balance_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     state_store: str | None = STATE_STORE,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Bring the current-balance table up to date with the ledger stream and return it."""
     aggregates = balance_aggregates(read_ledger_stream(spark, data_dir, max_files_per_trigger))
-    run_change_stream(aggregates, table, checkpoint, state_store)
-    return current_rows(
-        spark, table, ["customer_id"], ["balance", "txns", "last_txn_date"],
-        "customer_id BIGINT, balance BIGINT, txns BIGINT, last_txn_date DATE",
+    run_change_stream(
+        aggregates, table, checkpoint, BALANCE_KEYS, BALANCE_VALUES, BALANCE_SCHEMA,
+        state_store, compact_every,
     )
+    return current_rows(spark, table, BALANCE_KEYS, BALANCE_VALUES, BALANCE_SCHEMA)
 
 
 def monthly_net_stream(
@@ -170,14 +236,15 @@ def monthly_net_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     state_store: str | None = STATE_STORE,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Bring the monthly net table up to date with the ledger stream and return it."""
     aggregates = monthly_aggregates(read_ledger_stream(spark, data_dir, max_files_per_trigger))
-    run_change_stream(aggregates, table, checkpoint, state_store)
-    return current_rows(
-        spark, table, ["customer_id", "year_month"], ["amount"],
-        "customer_id BIGINT, year_month STRING, amount BIGINT",
+    run_change_stream(
+        aggregates, table, checkpoint, MONTHLY_KEYS, MONTHLY_VALUES, MONTHLY_SCHEMA,
+        state_store, compact_every,
     )
+    return current_rows(spark, table, MONTHLY_KEYS, MONTHLY_VALUES, MONTHLY_SCHEMA)
 
 
 def bank_balance_stream(

@@ -42,7 +42,7 @@ def test_streams_resume_without_loss_or_double_counting(spark):
     chunks = _chunks()
     for rows in chunks[:2]:
         _write(spark, rows, source)
-    kwargs = dict(max_files_per_trigger=1)
+    kwargs = dict(max_files_per_trigger=1, compact_every=2)  # snapshots between the batches
     balances = ledger.balance_stream(spark, data, f"{work}/balances", f"{work}/ck_b", **kwargs)
     monthly = ledger.monthly_net_stream(spark, data, f"{work}/monthly", f"{work}/ck_m", **kwargs)
     assert balances.count() > 0 and monthly.count() > 0
@@ -53,6 +53,9 @@ def test_streams_resume_without_loss_or_double_counting(spark):
         balances = ledger.balance_stream(spark, data, f"{work}/balances", f"{work}/ck_b", **kwargs)
         monthly = ledger.monthly_net_stream(spark, data, f"{work}/monthly", f"{work}/ck_m", **kwargs)
 
+    snapshots = spark.read.parquet(f"{work}/balances/snapshots").select("through").distinct()
+    assert snapshots.count() >= 2  # reads started from a consolidated snapshot
+
     everything = spark.createDataFrame([r for rows in chunks for r in rows], LEDGER)
     expected_monthly = sorted(bank.monthly_net(everything).collect())
     assert sorted(monthly.collect()) == expected_monthly
