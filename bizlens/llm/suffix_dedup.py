@@ -262,6 +262,6 @@ def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str]
     )
     spans = repeated_spans(rows.select("document", "text"), length)
     schema = rows.select("doc_id", "carried").schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "bigint"), ("n_removed", "bigint"), ("n_spans", "bigint")):
+    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
         schema = schema.add(name, kind)
     return rows.join(spans, "document", "left").select("doc_id", "text", "spans", "carried").mapInArrow(cut, schema)
