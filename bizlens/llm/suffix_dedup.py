@@ -26,6 +26,8 @@ from bizlens.llm.texts import power_tables, mix, text_bytes
 
 #: Bytes of an anchor, and the text size from which a transform is made.
 ANCHOR, CHUNK = 32, 300_000
+#: Most bytes of different runs that meet at one anchor; beyond it they meet window by window.
+MEETING = 4_000_000
 #: Bits for a position in the packed sort keys of ``suffix_order``.
 PLACE = 21
 SEPARATOR = 0xFF  # not a byte of UTF-8
@@ -161,11 +163,23 @@ def repeated_windows(pieces: list[bytes], copies: np.ndarray, length: int) -> tu
     return piece[first], first - begins[piece[first]], last - begins[piece[first]]
 
 
-def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
+def _by_window(pieces: DataFrame, length: int) -> DataFrame:
+    """One row per window of each piece, with its place ``at`` in the piece."""
+    windows = F.transform(
+        F.sequence(F.lit(0), F.length("bytes") - length), lambda i: F.substring("bytes", i + 1, F.lit(length))
+    )
+    return pieces.select("anchor", "content", "copies", F.posexplode(windows).alias("at", "bytes"))
+
+
+def repeated_spans(documents: DataFrame, length: int = 200, meeting: int = MEETING) -> DataFrame:
     """Byte ranges of strings of ``length`` bytes that also start elsewhere, by ``document``.
 
     ``documents`` has ``document``, a hash of the row, and ``text``. Returns ``document`` and
     ``spans``, an array of ``start`` and ``end``, which may overlap.
+
+    Where a common line gives very many different runs the same anchor, more than ``meeting`` bytes
+    of them, they are taken apart: each window then meets only its equals, which are counted before
+    they are shuffled. The result is the same.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,26 +216,55 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
         if held:
             yield found()
 
-    runs = documents.mapInArrow(cut, "document bigint, start bigint, windows bigint, anchor bigint, content bigint")
-    shared = store(
-        runs.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1").drop("n"), "shared-runs"
+    def searched(pieces: DataFrame) -> DataFrame:
+        return store(
+            pieces.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(search, "anchor bigint, content bigint, first bigint, last bigint"),
+            "repeats",
+        )
+
+    runs = store(
+        documents.mapInArrow(cut, "document bigint, start bigint, windows bigint, anchor bigint, content bigint"), "runs"
     )
-    contents = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("document", "start", "windows")).alias("at")
+    anchors = store(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    shared = store(runs.join(anchors, "anchor", "left_semi"), "shared-runs")
+    contents = store(
+        shared.groupBy("anchor", "content").agg(
+            F.count("*").alias("copies"), F.min(F.struct("document", "start", "windows")).alias("at")
+        ),
+        "contents",
     )
-    wanted = contents.groupBy("at.document").agg(
-        F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.windows")).alias("runs")
+    crowded = store(
+        contents.groupBy("anchor").agg(F.sum(F.col("at.windows") + length - 1).alias("bytes"))
+        .where(F.col("bytes") > meeting).select("anchor"),
+        "crowded",
     )
     piece = lambda r: F.struct(
         r["anchor"].alias("anchor"), r["content"].alias("content"), r["copies"].alias("copies"),
         F.substring("bytes", (r["start"] + 1).cast("int"), (r["windows"] + length - 1).cast("int")).alias("bytes"),
     )
-    pieces = (
-        documents.join(wanted, "document").select(F.col("text").cast("binary").alias("bytes"), "runs")
-        .select(F.explode(F.transform("runs", piece)).alias("p")).select("p.*")
-        .repartition("anchor").sortWithinPartitions("anchor")
-    )
-    repeats = store(pieces.mapInArrow(search, "anchor bigint, content bigint, first bigint, last bigint"), "repeats")
+
+    def pieces(wanted: DataFrame) -> DataFrame:
+        listed = wanted.groupBy("at.document").agg(
+            F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.windows")).alias("runs")
+        )
+        return (
+            documents.join(listed, "document").select(F.col("text").cast("binary").alias("bytes"), "runs")
+            .select(F.explode(F.transform("runs", piece)).alias("p")).select("p.*")
+        )
+
+    if crowded.isEmpty():
+        repeats = searched(pieces(contents))
+    else:
+        windows = store(_by_window(pieces(contents.join(crowded, "anchor", "left_semi")), length), "windows")
+        equal = windows.groupBy("bytes").agg(F.sum("copies").alias("copies"))
+        equal = equal.select(F.xxhash64("bytes").alias("anchor"), F.xxhash64("bytes", F.lit(1)).alias("content"), "copies", "bytes")
+        found = searched(equal).select(F.col("anchor").alias("key"), F.col("content").alias("check"))
+        keyed = windows.select("anchor", "content", "at", F.xxhash64("bytes").alias("key"), F.xxhash64("bytes", F.lit(1)).alias("check"))
+        at = F.col("at").cast("bigint")
+        repeats = searched(pieces(contents.join(crowded, "anchor", "left_anti"))).union(
+            keyed.join(found, ["key", "check"]).select("anchor", "content", at.alias("first"), at.alias("last"))
+        )
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))
     return shared.join(repeats, ["anchor", "content"]).groupBy("document").agg(F.collect_set(span).alias("spans"))
 
