@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from bizlens.llm.storage import store
 from bizlens.llm.subword import encoder
 
+#: Rank rows (one per task and tail length) up to which they are broadcast; more are joined by shuffle.
+BROADCAST_ROWS = 500_000
+
 
 def fillings(window: int, lengths: set[int]) -> list[tuple[int, ...]]:
     """Combinations of two or three of ``lengths`` that fill the window exactly.
@@ -145,8 +148,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, window: in
         [(n, first, first + times, at, stride) for n, first, times, at, stride in runs],
         "length bigint, first bigint, beyond bigint, position bigint, stride bigint",
     )
+    before = ranks.join(parts, "part")
+    if counts.count() <= BROADCAST_ROWS:
+        before = F.broadcast(before)
     placed = (
-        encoded.join(F.broadcast(ranks.join(parts, "part")), ["part", "tail"])
+        encoded.join(before, ["part", "tail"])
         .withColumn("rank", F.col("rank_before") + F.col("own_rank"))
         .join(
             F.broadcast(plan),

@@ -149,5 +149,5 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    spread = files.repartition(F.col("part")).select("file", "start")
+    spread = files.select("file", "start").repartition(max(1, files.count()))  # a task for each file
     return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

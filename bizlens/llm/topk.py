@@ -54,8 +54,13 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return q @ v.T
 
 
-def _grid(vectors: DataFrame, queries: DataFrame, score, vector_blocks: int, query_blocks: int) -> DataFrame:
-    """``score`` over every pair of a vector block and a query block of the same slice."""
+def _grid(
+    vectors: DataFrame, queries: DataFrame, score, slices: int, vector_blocks: int, query_blocks: int
+) -> DataFrame:
+    """``score`` over every pair of a vector block and a query block of the same slice.
+
+    There is a partition for each pair on average, so that small blocks are not scored in one task.
+    """
     cell = ["slice", "vector_block", "query_block"]
     spread = lambda n, name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
     left = vectors.withColumn("vector_block", F.pmod(F.xxhash64("row"), F.lit(vector_blocks)).cast("int"))
@@ -74,6 +79,8 @@ def _grid(vectors: DataFrame, queries: DataFrame, score, vector_blocks: int, que
             "slice", pa.array(np.full(len(found[0]), v["slice"][0].as_py() if len(rows) else 0), pa.int32())
         )
 
+    pairs = slices * vector_blocks * query_blocks
+    left, right = (side.repartition(pairs, *cell) for side in (left, right))
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(
         run, "query_id bigint, row bigint, part_score bigint, slice int"
     )
@@ -138,7 +145,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, slic
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
         return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    lists = _grid(parts, asked_parts(asked.withColumn("cutoff", F.lit(0).cast("bigint"))), best, *blocks)
+    lists = _grid(parts, asked_parts(asked.withColumn("cutoff", F.lit(0).cast("bigint"))), best, slices, *blocks)
     order = Window.partitionBy("query_id", "slice").orderBy(F.desc("part_score"), "row")
     local = lists.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     found = full_scores(local).where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
@@ -146,5 +153,5 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, slic
     bounds = asked.join(found, "query_id", "left").withColumn(
         "cutoff", F.coalesce(share.cast("bigint"), F.lit(-(2**63)).cast("bigint"))
     )
-    enough = store(_grid(parts, asked_parts(bounds), reaching, *blocks).select("query_id", "row"), "collected")
+    enough = store(_grid(parts, asked_parts(bounds), reaching, slices, *blocks).select("query_id", "row"), "collected")
     return full_scores(enough).select("query_id", "rank", "id", "score")
