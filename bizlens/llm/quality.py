@@ -42,11 +42,13 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Weights of the n-gram buckets; the last one is the bias."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    buckets, offsets = ngrams(texts)
     examples = []
-    for a, b, label in zip(offsets, offsets[1:], labels):
-        own, counts = np.unique(buckets[a:b], return_counts=True)
-        examples.append((np.append(own, BUCKETS), np.append(counts / np.sqrt(max(1, b - a)), 1.0), label))
+    for at in range(0, len(texts), 500):
+        buckets, offsets = ngrams(texts[at:at + 500])
+        for a, b, label in zip(offsets, offsets[1:], labels[at:at + 500]):
+            own, counts = np.unique(buckets[a:b], return_counts=True)
+            x = np.append(counts / np.sqrt(max(1, b - a)), 1.0)
+            examples.append((np.append(own, BUCKETS).astype(np.int32), x.astype(np.float32), label))
 
     def weights(own) -> np.ndarray:
         shrunk = np.sign(z[own]) * np.maximum(np.abs(z[own]) - L1, 0)
