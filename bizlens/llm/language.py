@@ -49,7 +49,8 @@ def learn_languages(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        slices = (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500))
+        for batch in slices:
             buckets, offsets = trigrams(batch["text"])
             names = batch["lang"].dictionary_encode()
             owner = np.repeat(names.indices.to_numpy(), np.diff(offsets))
@@ -124,8 +125,8 @@ def identify_languages(documents: DataFrame, languages: tuple[list[str], np.ndar
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             preds, scores, sets = [], [], []
-            for at in range(0, len(batch), 1000):
-                texts = batch["text"][at:at + 1000].fill_null("")
+            for at in range(0, len(batch), 500):
+                texts = batch["text"][at:at + 500].fill_null("")
                 buckets, offsets = trigrams(texts)
                 letters = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
                 for i, has_letter in enumerate(letters):
