@@ -19,8 +19,8 @@ TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def is_missing(c: Column) -> Column:
-    """True when ``c`` is NULL, empty or the word 'null' (any case), ignoring surrounding spaces."""
-    return c.isNull() | F.lower(F.trim(c)).isin(*MISSING_MARKERS)
+    """True when ``c`` is NULL, empty or 'null' (any case), ignoring surrounding white space."""
+    return c.isNull() | F.lower(F.trim(c, F.lit(" \t\n\r\f\v"))).isin(*MISSING_MARKERS)
 
 
 def null_if_missing(c: Column) -> Column:

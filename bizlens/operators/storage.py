@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,35 +57,30 @@ def new_snapshot_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _read_snapshot(
-    spark: SparkSession, path: str, snapshot: str, schema: StructType | None
-) -> DataFrame:
-    """The rows of one snapshot of ``path`` (an empty table if that snapshot holds no rows)."""
-    folder = f"{path}/{SNAPSHOT}={snapshot}"
-    try:
-        stored = spark.read.option("basePath", path).parquet(folder)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    return stored.drop(SNAPSHOT)
+def _read_snapshot(spark: SparkSession, path: str, snapshot: str, schema: StructType) -> DataFrame:
+    """The rows of one snapshot of ``path``, which may be none."""
+    return spark.read.schema(schema).parquet(f"{path}/{SNAPSHOT}={snapshot}")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Append ``df`` to the table at ``path`` as a new snapshot and return the stored rows."""
+    """Write ``df`` as a new snapshot of the table at ``path`` and return the stored rows.
+
+    Each snapshot has a folder of its own, also an empty one, and counts once its write is done.
+    """
     snapshot = new_snapshot_id()
-    df.withColumn(SNAPSHOT, F.lit(snapshot)).write.mode("append").partitionBy(SNAPSHOT).parquet(
-        path
-    )
-    stored = _read_snapshot(df.sparkSession, path, snapshot, df.schema)
-    return stored.select(*df.columns)
+    df.write.parquet(f"{path}/{SNAPSHOT}={snapshot}")
+    return _read_snapshot(df.sparkSession, path, snapshot, df.schema)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest snapshot of a published table."""
-    snapshots = spark.read.option("basePath", path).parquet(path).select(SNAPSHOT).distinct()
-    latest = snapshots.agg(F.max(SNAPSHOT)).first()[0]
-    return _read_snapshot(spark, path, latest, None)
+    """The latest snapshot of a published table whose write was completed."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = system.globStatus(folder.suffix(f"/{SNAPSHOT}=*/_SUCCESS")) or []
+    names = [str(mark.getPath().getParent().toString()) for mark in done]
+    if not names:
+        raise FileNotFoundError(f"no complete snapshot under {path}")
+    return spark.read.parquet(max(names))
 
 
 def write_split(
@@ -116,9 +110,7 @@ def write_split(
         ],
         F.when(ok, F.lit(kept_name)).otherwise(F.lit(set_aside_name)).alias("status"),
     )
-    tagged.withColumn(SNAPSHOT, F.lit(snapshot)).write.mode("append").partitionBy(
-        SNAPSHOT, "status"
-    ).parquet(path)
+    tagged.write.partitionBy("status").parquet(f"{path}/{SNAPSHOT}={snapshot}")
     stored = _read_snapshot(df.sparkSession, path, snapshot, tagged.schema)
     return (
         stored.filter(F.col("status") == kept_name).select(*cols),

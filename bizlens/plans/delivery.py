@@ -61,7 +61,8 @@ RUN_TARGET_TYPES: Mapping[str, str] = {
 # Largest run of item numbers generated from one array when identical pizzas are expanded.
 ITEM_CHUNK = 4096
 
-_DISTANCE = "decimal(18,3)"
+#: Distances keep nine decimals of a km, far finer than any device reports.
+_DISTANCE, _PARTS = "decimal(20,9)", 10**9
 _MONEY = "decimal(18,2)"
 
 
@@ -166,8 +167,8 @@ def _per_order(orders: DataFrame) -> DataFrame:
 def _speed_kmh(km: Column, minutes: Column) -> Column:
     """km x 60 / minutes rounded to 2 places from exact values; NULL for 0 or NULL minutes."""
     return round_ratio(
-        (km * F.lit(1000)).cast("decimal(38,0)") * F.lit(60),
-        F.when(minutes > 0, minutes * F.lit(1000)),
+        (km * F.lit(_PARTS)).cast("decimal(38,0)") * F.lit(60),
+        F.when(minutes > 0, minutes.cast("bigint") * F.lit(_PARTS)),
         2,
     )
 
@@ -378,20 +379,6 @@ def weekday_volume(orders: DataFrame) -> DataFrame:
     )
 
 
-def runner_registrations(runner_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each runner's registration date, taken as the day of the first order assigned to them.
-
-    The tables carry no runner register, so registration is derived from the assignments.
-    """
-    first = orders.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    return (
-        runner_orders.select("order_id", "runner_id")
-        .join(first, "order_id")
-        .groupBy("runner_id")
-        .agg(F.to_date(F.min("order_time")).alias("registration_date"))
-    )
-
-
 def weekly_signups(registrations: DataFrame) -> DataFrame:
     """Registrations per ISO week number."""
     return registrations.groupBy(
@@ -470,9 +457,9 @@ def customer_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items")
     )
     d = per_customer_order.join(_delivered_distance(runner_orders), "order_id")
-    metres = (F.col("km") * F.lit(1000)).cast("decimal(38,0)")
+    parts = (F.col("km") * F.lit(_PARTS)).cast("decimal(38,0)")
     return d.groupBy("customer_id").agg(
-        round_ratio(F.sum(metres * F.col("items")), F.sum("items") * 1000, 2).alias("avg_km")
+        round_ratio(F.sum(parts * F.col("items")), F.sum("items") * _PARTS, 2).alias("avg_km")
     )
 
 
@@ -480,9 +467,9 @@ def customer_distance_per_order(orders: DataFrame, runner_orders: DataFrame) ->
     """Mean delivered distance per customer, each order once; 2 places."""
     order_customers = orders.select("order_id", "customer_id").distinct()
     d = order_customers.join(_delivered_distance(runner_orders), "order_id")
-    metres = (F.col("km") * F.lit(1000)).cast("decimal(38,0)")
+    parts = (F.col("km") * F.lit(_PARTS)).cast("decimal(38,0)")
     return d.groupBy("customer_id").agg(
-        round_ratio(F.sum(metres), F.count(F.lit(1)) * 1000, 2).alias("avg_km")
+        round_ratio(F.sum(parts), F.count(F.lit(1)) * _PARTS, 2).alias("avg_km")
     )
 
 
@@ -861,7 +848,7 @@ def revenue_with_extras(
 
 def _net(income: Column, km_cost: Column) -> Column:
     return F.round(
-        income.cast("decimal(38,3)") - km_cost.cast("decimal(38,3)") * F.lit(PER_KM), 2
+        income.cast("decimal(20,2)") - km_cost.cast("decimal(24,9)") * F.lit(PER_KM), 2
     ).cast(_MONEY)
 
 
@@ -872,7 +859,7 @@ def net_income(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     km = F.coalesce(F.col("km"), F.lit(0).cast(_DISTANCE))
     return totals.agg(
         _net(F.coalesce(F.sum("price"), F.lit(0)),
-             F.coalesce(F.sum(km * F.col("items")), F.lit(0))).alias("income")
+             F.coalesce(F.sum(km * F.col("items").cast("int")), F.lit(0))).alias("income")
     )
 
 
@@ -1028,14 +1015,13 @@ def delivery_weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_signups(runner_registrations(_runners(spark, data_dir), _orders(spark, data_dir)))
+    return weekly_signups(read_table(spark, data_dir, "runners"))
 
 
 def delivery_weekly_signups_anchored(
     spark: SparkSession, data_dir: str, anchor: str = SIGNUP_ANCHOR
 ) -> DataFrame:
-    registrations = runner_registrations(_runners(spark, data_dir), _orders(spark, data_dir))
-    return weekly_signups_anchored(registrations, anchor)
+    return weekly_signups_anchored(read_table(spark, data_dir, "runners"), anchor)
 
 
 def delivery_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

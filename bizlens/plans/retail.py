@@ -51,11 +51,12 @@ def quantity_by_product(sales: DataFrame) -> DataFrame:
 def quantity_named(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units per product with its name; products missing from the list keep a NULL name.
 
-    ``products`` has ``product_id`` and ``product_name`` and may be empty.
+    ``products`` has ``product_id`` and ``product_name`` and may be empty. Of several names for one
+    product the first in order counts.
     """
-    names = products.select(
-        F.col("product_id").alias("prod_id"), "product_name"
-    ).dropDuplicates(["prod_id"])
+    names = products.groupBy(F.col("product_id").alias("prod_id")).agg(
+        F.min("product_name").alias("product_name")
+    )
     return quantity_by_product(sales).join(names, "prod_id", "left").select(
         "prod_id", "product_name", "quantity"
     )
@@ -240,13 +241,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product list if the data directory has one, else an empty list."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return read_table(spark, data_dir, "product_details")
-    except AnalysisException:
-        return spark.createDataFrame([], SCHEMAS["product_details"])
+    return read_table(spark, data_dir, "product_details")
 
 
 def retail_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,2 @@
-WITH reg AS (
-  SELECT r.runner_id, CAST(MIN(o.order_time) AS DATE) AS d
-  FROM runner_orders r JOIN pizza_orders o USING (order_id) GROUP BY r.runner_id
-)
-SELECT CAST(weekofyear(d) AS INTEGER) AS week, CAST(COUNT(*) AS BIGINT) AS signups FROM reg GROUP BY 1
+SELECT CAST(weekofyear(registration_date) AS INTEGER) AS week, CAST(COUNT(*) AS BIGINT) AS signups
+FROM runners GROUP BY 1

@@ -28,6 +28,7 @@ SCHEMAS: dict[str, str] = {
     "pizza_recipes": "pizza_id INT, pizza_name STRING, toppings STRING",
     "pizza_toppings": "topping_id INT, topping_name STRING",
     # subscriptions
+    "runners": "runner_id BIGINT, registration_date DATE",
     "subscriptions": "customer_id BIGINT, plan_id INT, start_date DATE",
     # bank
     "customer_nodes": (

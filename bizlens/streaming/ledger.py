@@ -198,10 +198,10 @@ def run_change_stream(
 
 
 def _locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | None):
-    # One checkpoint per input location: a checkpoint remembers which files it consumed.
+    # One checkpoint per input and output location: it remembers which files that table has seen.
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     table = f"{output_root(spark, out_dir)}/{name}-{tag}"
-    checkpoint = f"{shared_dir(spark)}/bizlens-streams/{name}-{tag}"
+    checkpoint = f"{shared_dir(spark)}/bizlens-streams/{name}-{hashlib.sha1(table.encode()).hexdigest()[:12]}"
     return table, checkpoint
 
 

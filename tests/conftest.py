@@ -14,7 +14,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 TABLES = (
     "diner_sales", "diner_menu", "diner_members", "pizza_orders", "runner_orders",
     "order_ratings", "pizza_recipes", "pizza_toppings", "subscriptions", "customer_nodes",
-    "customer_transactions", "retail_sales",
+    "customer_transactions", "retail_sales", "runners", "product_details",
 )
 
 

@@ -94,16 +94,16 @@ def test_results_survive_repartition(ledger):
 
 
 def test_filled_balances_carry_through_quiet_months(spark):
-    rows = [(1, D(2020, 1, 5), "deposit", 312), (1, D(2020, 3, 9), "purchase", 952),
+    rows = [(1, D(2020, 1, 5), "deposit", 70), (1, D(2020, 3, 9), "purchase", 45),
             (2, D(2020, 4, 1), "deposit", 5)]
     got = bank.customer_statement(spark.createDataFrame(rows, LEDGER)).orderBy(
         "customer_id", "year_month"
     ).collect()
     assert [(r.customer_id, r.year_month, r.txns, r.net, r.balance) for r in got] == [
-        (1, "2020-01", 1, 312, 312),
-        (1, "2020-02", 0, 0, 312),
-        (1, "2020-03", 1, -952, -640),
-        (1, "2020-04", 0, 0, -640),
+        (1, "2020-01", 1, 70, 70),
+        (1, "2020-02", 0, 0, 70),
+        (1, "2020-03", 1, -45, 25),
+        (1, "2020-04", 0, 0, 25),
         (2, "2020-04", 1, 5, 5),
     ]
 

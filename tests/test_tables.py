@@ -72,3 +72,14 @@ def test_scan_is_sorted(spark):
 
     df = spark.createDataFrame([(3,), (1,), (2,)], "k INT")
     assert [r.k for r in tables.scan(df, ["k"]).collect()] == [1, 2, 3]
+
+
+def test_an_empty_replacement_is_current_and_an_unfinished_one_is_not(spark, scratch_dir):
+    path = f"{scratch_dir}/replaced"
+    write_table(spark.range(5), path)
+    write_table(spark.range(0), path)
+    assert read_current(spark, path).count() == 0
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/snapshot=99990101"
+    )
+    assert read_current(spark, path).count() == 0
