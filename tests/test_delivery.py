@@ -23,42 +23,35 @@ T = dt.datetime
 @pytest.fixture(scope="module")
 def tables(spark):
     # Every row here is made up for the test, including names, comments and ids.
+    noon = T(2020, 3, 5, 12, 30, 0)
     orders = spark.createDataFrame([
-        (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)),
-        (2, 101, 1, "null", None, T(2020, 1, 1, 19, 0, 52)),
-        (3, 102, 1, None, "1", T(2020, 1, 2, 23, 51, 23)),
-        (3, 102, 2, "4", "1, 5", T(2020, 1, 2, 23, 51, 23)),
-        (4, 103, 2, "4", "1", T(2020, 1, 4, 13, 23, 46)),
-        (4, 103, 2, "4", "1", T(2020, 1, 4, 13, 23, 46)),    # an identical second pizza
-        (5, 104, 1, "2,6", "1 , 4, 10", T(2020, 1, 8, 21, 0, 29)),
-        (6, 105, 2, "4, 11, 12", "12", T(2020, 1, 8, 21, 3, 13)),
-        (7, 106, 1, "2,  6", "1, 1, 12", T(2020, 1, 9, 23, 54, 33)),
-        (8, 107, 9, "", "", T(2020, 1, 10, 11, 22, 59)),    # product not in the recipes
+        (11, 501, 2, None, "", T(2020, 3, 3, 12, 10, 0)),
+        (12, 501, 1, "", "null", T(2020, 3, 3, 23, 40, 0)),
+        (13, 502, 2, "", "9", noon),
+        (13, 502, 1, "6", "2", noon), (13, 502, 1, "6", "2", noon),    # two identical pizzas
+        (14, 503, 1, "1,  7", "3 , 6", noon),
+        (15, 504, 2, "2, 4, 8", "8", noon),
+        (16, 505, 7, "", "", noon),                                    # product not in the recipes
+        (17, 506, 2, "4", "1,5", noon),
+        (18, 507, 2, "2,4", "1,9, 9", noon),
     ], ORDERS)
     runs = spark.createDataFrame([
-        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", "null"),
-        (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),     # pickup after midnight
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),              # exact repeat
-        (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2020-01-10 00:15:02", "25 km", "0", None),               # zero duration
-        (8, 2, "", "", "", "Customer Cancellation"),
+        (11, 8, "2020-03-03 12:22:00", "6.5km", "13 minutes", ""),
+        (12, 8, "2020-03-04 00:05:30", "9 km", "24mins", None),        # pickup after midnight
+        (13, 9, "2020-03-05 13:00:00", "7.25", "18", "null"),
+        (13, 9, "2020-03-05 13:00:00", "7.25", "18", "null"),          # exact repeat
+        (14, 9, "null", "", "null", "Kitchen closed"),
+        (15, 7, "2020-03-05 13:15:00", "3km", "0", None),              # zero duration
+        (16, 7, "", "null", "", "Nobody home"),
+        (17, 7, "2020-03-05 14:00:00", "14.8125km", "45 mins", ""),    # finer than a metre
+        (18, 9, "2020-03-05 15:00:00", "12", "40 minute", None),
     ], RUNS)
-    recipes = spark.createDataFrame([
-        (1, "Meatlovers", "1, 2, 3, 4, 5, 6, 8, 10"),
-        (2, "Vegetarian", "4,6,7,9,11,12"),
-    ], RECIPES)
-    toppings = spark.createDataFrame(
-        [(i, n) for i, n in enumerate(
-            ["Bacon", "BBQ Sauce", "Beef", "Cheese", "Chicken", "Mushrooms", "Onions", "Pepperoni",
-             "Peppers", "Salami", "Tomatoes", "Tomato Sauce"], start=1)],
-        TOPPINGS,
-    )
+    recipes = spark.createDataFrame([(1, "Harvest", "1,3,6,7"), (2, "Ember", "2, 4, 8")], RECIPES)
+    names = ["Leek", "Gouda", "Fig", "Chili", "Corn", "Kale", "Olive", "Pesto", "Ham"]
+    toppings = spark.createDataFrame(list(enumerate(names, start=1)), TOPPINGS)
     ratings = spark.createDataFrame([
-        (1, 1, 4, None), (2, 3, None, "ok"), (3, 4, 7, None), (4, 5, 5, "x" * 51),
-        (5, 5, 3, "fine 😀"), (6, 7, 0, None), (7, 7, 5, None),
+        (1, 11, 4, None), (2, 12, None, "ok"), (3, 15, 7, None), (4, 13, 5, "x" * 51),
+        (5, 13, 3, "fine 😀"), (6, 17, 0, None), (7, 17, 5, None),
     ], RATINGS)
     return orders, runs, recipes, toppings, ratings
 
@@ -67,11 +60,11 @@ def test_clean_runs(tables):
     _, runs, *_ = tables
     got = {r.order_id: r for r in delivery.clean_runs(runs).collect()}
     assert len(got) == 8
-    assert got[3].pickup_time == T(2020, 1, 3, 0, 12, 37)
-    assert (got[4].distance, got[4].duration) == (23.4, 40)
-    assert got[6].pickup_time is None and got[6].distance is None
-    assert got[6].cancellation == "Restaurant Cancellation"
-    assert got[2].cancellation is None and got[7].duration == 0
+    assert got[12].pickup_time == T(2020, 3, 4, 0, 5, 30)
+    assert (got[13].distance, got[13].duration) == (7.25, 18)
+    assert got[14].pickup_time is None and got[14].distance is None
+    assert got[14].cancellation == "Kitchen closed"
+    assert got[11].cancellation is None and got[15].duration == 0
 
 
 def test_cleaning_is_idempotent(tables):
@@ -87,60 +80,57 @@ def test_item_numbers_are_unique_per_order(tables):
     items = delivery.item_lists(orders)
     assert items.count() == orders.count()
     assert items.select("order_id", "item_seq").distinct().count() == orders.count()
-    four = [r.item_seq for r in items.filter("order_id = 4").collect()]
-    assert sorted(four) == [1, 2]
+    shared = [r.item_seq for r in items.filter("order_id = 13").collect()]
+    assert sorted(shared) == [1, 2, 3]
 
 
 def test_delivered_counts(tables):
     orders, runs, recipes, *_ = tables
     by_product = {r.pizza_id: r.items for r in delivery.items_by_product(orders, runs, recipes).collect()}
-    assert by_product == {1: 5, 2: 3}
+    assert by_product == {1: 3, 2: 5}
     changes = {r.customer_id: (r.unchanged, r.changed) for r in delivery.change_counts(orders, runs).collect()}
-    assert changes == {101: (2, 0), 102: (0, 2), 103: (0, 2), 104: (0, 1), 106: (0, 1)}
+    assert changes == {501: (2, 0), 502: (0, 3), 504: (0, 1), 506: (0, 1), 507: (0, 1)}
     assert delivery.both_changes(orders, runs).first().items == 5
-    assert delivery.largest_orders(orders, runs).first().asDict() == {"order_id": 3, "items": 2}
+    assert delivery.largest_orders(orders, runs).first().asDict() == {"order_id": 13, "items": 3}
 
 
 def test_speed_and_rounding(tables):
     _, runs, *_ = tables
     got = {r.order_id: r.speed_kmh for r in delivery.speed(runs).collect()}
-    assert got[1] == 37.5 and got[3] == 40.2 and got[4] == 35.1 and got[7] is None
+    assert (got[11], got[12], got[13], got[17], got[15]) == (30.0, 22.5, 24.17, 19.75, None)
 
 
 def test_income_with_and_without_fees(tables):
     orders, runs, *_ = tables
-    # delivered pizzas: order 1, 2 (one Meatlovers each), 3 (one of each), 4 (two), 5, 7
-    assert delivery.revenue(orders, runs).first().income == 12 * 5 + 10 * 3
-    extras = 0 + 0 + 1 + 2 + 1 + 1 + 3 + 3
-    assert delivery.revenue_with_extras(orders, runs).first().income == 90 + extras
-    km_per_pizza = Decimal("20") * 2 + Decimal("13.4") * 2 + Decimal("23.4") * 2 + 10 + 25
-    net = Decimal(90) - Decimal("0.30") * km_per_pizza
-    assert delivery.net_income(orders, runs).first().income == net.quantize(Decimal("0.01"))
-    km_per_trip = Decimal("20") * 2 + Decimal("13.4") + Decimal("23.4") + 10 + 25
-    per_trip = Decimal(90) - Decimal("0.30") * km_per_trip
-    assert delivery.net_income_per_trip(orders, runs).first().income == per_trip.quantize(
-        Decimal("0.01")
-    )
+    # delivered: Harvest in orders 12 and 13 (two), Ember in 11, 13, 15, 17 and 18
+    assert delivery.revenue(orders, runs).first().income == 12 * 3 + 10 * 5
+    extras = 3 + 1 + 2 + 3
+    assert delivery.revenue_with_extras(orders, runs).first().income == 86 + extras
+    trips = Decimal("6.5") + 9 + Decimal("7.25") + 3 + Decimal("14.8125") + 12
+    for income, km in (
+        (delivery.net_income, trips + 2 * Decimal("7.25")), (delivery.net_income_per_trip, trips)
+    ):
+        net = Decimal(86) - Decimal("0.30") * km
+        assert income(orders, runs).first().income == net.quantize(Decimal("0.01"))
 
 
 def test_labels(tables):
     orders, _, recipes, toppings, _ = tables
     got = [r.label for r in delivery.item_labels(orders, recipes, toppings).collect()]
     assert sorted(got) == sorted([
-        "Meatlovers", "Meatlovers", "Meatlovers - Extra Bacon",
-        "Vegetarian",  # one exclusion and two extras match none of the forms: bare name
-        "Vegetarian - Exclude Cheese, - Extra Bacon",
-        "Vegetarian - Exclude Cheese, - Extra Bacon",
-        "Meatlovers - Exclude BBQ Sauce, Mushrooms, - Extra Bacon, Cheese",
-        "Vegetarian",  # two exclusions and one extra: bare name
-        "Meatlovers - Exclude BBQ Sauce, Mushrooms, - Extra Bacon, Bacon",
+        "Ember", "Harvest", "Ember - Extra Ham",
+        "Harvest - Exclude Kale, - Extra Gouda", "Harvest - Exclude Kale, - Extra Gouda",
+        "Harvest - Exclude Leek, Olive, - Extra Fig, Kale",
+        "Ember",  # three exclusions and one extra match none of the forms: bare name
+        "Ember",  # one exclusion and two extras: bare name
+        "Ember - Exclude Gouda, Chili, - Extra Leek, Ham",
     ])
     full = {(r.order_id, r.item_seq): r.label
             for r in delivery.item_labels_full(delivery.item_lists(orders), recipes, toppings).collect()}
-    assert full[(6, 1)] == "Vegetarian - Exclude Cheese, Tomatoes, Tomato Sauce - Extra Tomato Sauce"
-    assert full[(7, 1)] == "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Bacon, Tomato Sauce"
-    assert full[(1, 1)] == "Meatlovers"
-    assert (8, 1) not in full
+    assert full[(15, 1)] == "Ember - Exclude Gouda, Chili, Pesto - Extra Pesto"
+    assert full[(18, 1)] == "Ember - Exclude Gouda, Chili - Extra Leek, Ham, Ham"
+    assert full[(11, 1)] == "Ember"
+    assert (16, 1) not in full
 
 
 def test_ingredient_lists(tables):
@@ -148,18 +138,17 @@ def test_ingredient_lists(tables):
     items = delivery.item_lists(orders)
     ing = delivery.item_ingredients(items, recipes, toppings)
     lists = {(r.order_id, r.item_seq): r.ingredients for r in delivery.ingredient_lists(ing).collect()}
-    assert lists[(5, 1)] == ("Meatlovers: 2xBacon, 2xCheese, 2xSalami, Beef, Chicken, Pepperoni")
+    assert lists[(14, 1)] == "Harvest: 2xFig, 2xKale"
     full = {(r.order_id, r.item_seq): r.ingredients
             for r in delivery.ingredient_lists_full(items, recipes, toppings).collect()}
-    assert full[(7, 1)] == ("Meatlovers: 3xBacon, Beef, Cheese, Chicken, Pepperoni, Salami, "
-                            "Tomato Sauce")
+    assert full[(18, 1)] == "Ember: 2xHam, Leek, Pesto"
     totals = {r.token: r.quantity for r in delivery.ingredient_totals(orders, recipes, toppings).collect()}
     per_item = ing.filter("token != ''").groupBy("token").count().collect()
     assert totals == {r.token: r["count"] * (2 if r.token.startswith("2x") else 1) for r in per_item}
     delivered = {r.topping_name: r.quantity
                  for r in delivery.ingredient_totals_delivered(orders, runs, recipes, toppings).collect()}
-    # orders 1 and 2, order 3 (both pizzas), order 4 (two pizzas), order 5 and order 7
-    assert delivered["Bacon"] == 1 + 1 + 2 + 1 + 2 + 2 + 3
+    assert delivered["Ham"] == 1 + 2       # extras of orders 13 and 18
+    assert delivered["Gouda"] == 1 + 3 + 1  # orders 11, 13 (one recipe, two extras) and 17
 
 
 def test_ratings_are_validated(tables, spark):
@@ -171,10 +160,10 @@ def test_ratings_are_validated(tables, spark):
 def test_runner_scorecard(tables):
     _, runs, _, _, ratings = tables
     got = {r.runner_id: r for r in delivery.runner_scorecard(runs, ratings).collect()}
-    assert (got[1].runs, got[1].delivered, got[1].success_pct) == (3, 3, 100.0)
-    assert got[2].runs == 3 and got[2].avg_speed_kmh == pytest.approx(23.4 * 60 / 40)
-    assert got[2].avg_rating == pytest.approx(5.0)   # order 4's only row is invalid; 7 picks 5
-    assert got[1].avg_rating == pytest.approx(4.0)   # order 3's chosen rating is NULL
+    assert (got[8].runs, got[8].delivered, got[8].success_pct) == (2, 2, 100.0)
+    assert got[7].runs == 3 and got[7].avg_speed_kmh == pytest.approx(19.75)
+    assert got[7].avg_rating == pytest.approx(5.0)   # order 15's only row is invalid; 17 picks 5
+    assert got[8].avg_rating == pytest.approx(4.0)   # order 12's chosen rating is NULL
 
 
 def test_type_audit_counts_unreadable_values(tables):
@@ -183,8 +172,8 @@ def test_type_audit_counts_unreadable_values(tables):
            for r in delivery.type_audit(runs).collect()}
     assert got["pickup_time"] == ("string", 0, 2)
     assert got["distance"] == ("string", 0, 6)
-    assert got["duration"] == ("string", 0, 5)
-    assert got["cancellation"] == ("string", 5, 0)
+    assert got["duration"] == ("string", 0, 6)
+    assert got["cancellation"] == ("string", 3, 0)
     assert got["order_id"] == ("bigint", 0, 0)
 
 
@@ -194,10 +183,10 @@ def test_add_product_replaces_and_is_repeatable(tables):
     twice = delivery.add_product(recipes, toppings)
     assert sorted(once.collect()) == sorted(twice.collect())
     new = once.filter("pizza_id = 3").first()
-    assert new.pizza_name == "Supreme" and new.toppings == ", ".join(str(i) for i in range(1, 13))
+    assert new.pizza_name == "Supreme" and new.toppings == ", ".join(str(i) for i in range(1, 10))
     replaced = delivery.add_product(recipes, toppings, new_id=2, new_name="Garden", new_toppings="4")
     assert sorted((r.pizza_id, r.pizza_name) for r in replaced.collect()) == [
-        (1, "Meatlovers"), (2, "Garden")
+        (1, "Harvest"), (2, "Garden")
     ]
 
 
