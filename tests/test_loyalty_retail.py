@@ -21,24 +21,25 @@ D = dt.date
 def diner(spark):
     # Every row here is made up for the test, including names, comments and ids.
     menu = spark.createDataFrame(
-        [(1, "sushi", 8), (2, "dal", 11), (3, "pho", 13), (4, "tea", None)], MENU
+        [(1, "sushi", 9), (2, "gyoza", 6), (3, "udon", 14), (4, "mochi", None)], MENU
     )
     sales = spark.createDataFrame([
-        ("D001", D(2020, 11, 2), 1), ("D001", D(2020, 11, 2), 2),    # two products on day one
-        ("D001", D(2020, 11, 9), 2),                                  # on the join date
-        ("D001", D(2020, 11, 12), 3), ("D001", D(2020, 11, 14), 3),
-        ("D001", D(2020, 11, 14), 3),                                 # an identical repeat
-        ("D002", D(2020, 11, 1), 2), ("D002", D(2020, 11, 3), 2), ("D002", D(2020, 11, 5), 1),
-        ("D002", D(2020, 11, 12), 1),                                 # day 7: outside the promotion
-        ("D002", D(2020, 11, 20), 3), ("D002", D(2021, 2, 3), 3),     # after the cutoff
-        ("D003", D(2020, 11, 2), 3), ("D003", D(2020, 11, 2), 3), ("D003", D(2020, 11, 8), 3),
-        ("D004", D(2020, 11, 4), 4),                                  # only an unpriced product
-        (None, D(2020, 11, 4), 2),                                    # anonymous walk-in
-        ("D005", D(2020, 11, 4), 99), ("D005", D(2020, 11, 4), None),  # not on the menu
+        ("K1", D(2020, 10, 3), 3),
+        ("K1", D(2020, 10, 7), 2), ("K1", D(2020, 10, 7), 1),        # two products on the last day
+        ("K1", D(2020, 10, 10), 3),                                   # on the join date
+        ("K1", D(2020, 10, 13), 2), ("K1", D(2020, 10, 13), 2),      # an identical repeat
+        ("K1", D(2020, 10, 20), 1),
+        ("K2", D(2020, 11, 30), 3), ("K2", D(2020, 12, 1), 1),
+        ("K2", D(2020, 12, 8), 1),                                    # day 7: outside the promotion
+        ("K2", D(2020, 12, 20), 2), ("K2", D(2021, 2, 10), 2),       # the last is after the cutoff
+        ("K3", D(2020, 10, 5), 3), ("K3", D(2020, 10, 5), 3), ("K3", D(2020, 10, 6), 3),
+        ("K4", D(2020, 10, 5), 4),                                    # only an unpriced product
+        (None, D(2020, 10, 5), 1),                                    # anonymous walk-in
+        ("K5", D(2020, 10, 5), 99), ("K5", D(2020, 10, 5), None),    # not on the menu
     ], SALES)
     members = spark.createDataFrame(
-        [("D001", D(2020, 11, 9)), ("D002", D(2020, 11, 5)), ("D002", D(2020, 11, 5)),
-         ("D002", D(2021, 2, 1)), ("Z999", D(2020, 11, 1))],
+        [("K1", D(2020, 10, 10)), ("K2", D(2020, 12, 1)), ("K2", D(2020, 12, 1)),
+         ("K2", D(2021, 3, 1)), ("Y777", D(2020, 10, 1))],
         MEMBERS,
     )
     return sales, menu, members
@@ -51,62 +52,60 @@ def _rows(df, *cols):
 def test_spend_visits_and_points(diner):
     sales, menu, _ = diner
     assert _rows(loyalty.spend(sales, menu), "customer_id", "total_spend") == [
-        ("D001", 69), ("D002", 64), ("D003", 39), ("D004", None),
+        ("K1", 64), ("K2", 44), ("K3", 42), ("K4", None),
     ]
     assert dict(_rows(loyalty.visit_days(sales), "customer_id", "visits")) == {
-        "D001": 4, "D002": 6, "D003": 2, "D004": 1, "D005": 1,
+        "K1": 5, "K2": 5, "K3": 2, "K4": 1, "K5": 1,
     }
     assert dict(_rows(loyalty.points(sales, menu), "customer_id", "points")) == {
-        "D001": 770, "D002": 800, "D003": 390, "D004": 0,
+        "K1": 820, "K2": 620, "K3": 420, "K4": 0,
     }
 
 
 def test_membership_timing(diner):
     sales, menu, members = diner
     promo = dict(_rows(loyalty.promo_points(sales, menu, members), "customer_id", "points"))
-    # D001: dal on the join day and pho three times in the first week, all doubled.
-    # D002: sushi on days 0 and 7 (doubled as the bonus product), pho on day 15; February is
-    # after the cutoff.
-    assert promo == {"D001": 220 + 260 + 520, "D002": 160 + 160 + 130}
+    # K1: udon on the join day and gyoza twice in the first week, all doubled; sushi is always
+    # doubled. K2: sushi on days 0 and 7, gyoza on day 19; February is after the cutoff.
+    assert promo == {"K1": 280 + 240 + 180, "K2": 180 + 180 + 60}
     first = _rows(loyalty.first_after_join(sales, menu, members), "customer_id", "product_name")
-    assert first == [("D001", "dal"), ("D002", "sushi")]
+    assert first == [("K1", "udon"), ("K2", "sushi")]
     last = _rows(loyalty.last_before_join(sales, menu, members), "customer_id", "product_name")
-    assert last == [("D001", "dal"), ("D001", "sushi"), ("D002", "dal")]
+    assert last == [("K1", "gyoza"), ("K1", "sushi"), ("K2", "udon")]
     single = dict(_rows(loyalty.last_before_join_single(sales, menu, members), "customer_id", "product_name"))
-    assert single == {"D001": "dal", "D002": "dal"}
+    assert single == {"K1": "gyoza", "K2": "udon"}
     pre = _rows(loyalty.pre_join_totals(sales, menu, members), "customer_id", "items", "amount_spent")
-    assert pre == [("D001", 2, "19 $"), ("D002", 2, "22 $")]
+    assert pre == [("K1", 3, "29 $"), ("K2", 1, "14 $")]
 
 
 def test_favourites_keep_ties(diner):
     sales, menu, _ = diner
     fav = _rows(loyalty.favorites(sales, menu), "customer_id", "product_name", "purchases")
-    assert fav == [("D001", "pho", 3), ("D002", "dal", 2), ("D002", "pho", 2), ("D002", "sushi", 2),
-                   ("D003", "pho", 3), ("D004", "tea", 1)]
+    assert fav == [("K1", "gyoza", 3), ("K2", "gyoza", 2), ("K2", "sushi", 2), ("K3", "udon", 3), ("K4", "mochi", 1)]
     single = _rows(loyalty.favorite_single(sales, menu), "customer_id", "product_name")
-    assert single == [("D001", "pho"), ("D002", "dal"), ("D003", "pho"), ("D004", "tea")]
-    assert _rows(loyalty.top_items(sales, menu), "product_name", "purchases") == [("pho", 8)]
+    assert single == [("K1", "gyoza"), ("K2", "gyoza"), ("K3", "udon"), ("K4", "mochi")]
+    assert _rows(loyalty.top_items(sales, menu), "product_name", "purchases") == [("udon", 6)]
 
 
 def test_member_rank_has_gaps_and_skips_non_members(diner):
     sales, menu, members = diner
     ranked = loyalty.member_rank(loyalty.member_flag(sales, menu, members))
-    d1 = sorted(
-        ((r.order_date, r.member, r.ranking) for r in ranked.filter("customer_id = 'D001'").collect()),
-        key=lambda x: (x[0], x[2] or 0),
+    own = sorted(
+        ((r.order_date, r.ranking) for r in ranked.filter("customer_id = 'K1'").collect()),
+        key=lambda x: (x[0], x[1] or 0),
     )
-    assert [x[2] for x in d1] == [None, None, 1, 2, 3, 3]
-    assert ranked.filter("customer_id = 'D003'").filter("member = 'Y'").count() == 0
+    assert [x[1] for x in own] == [None, None, None, 1, 2, 2, 4]
+    assert ranked.filter("customer_id = 'K3'").filter("member = 'Y'").count() == 0
 
 
 def test_customer_profile(diner):
     sales, menu, members = diner
     got = {r.customer_id: r for r in loyalty.customer_profile(sales, menu, members).collect()}
-    assert set(got) == {"D001", "D002", "D003", "D004", "D005"}
-    assert (got["D001"].total_spend, got["D001"].points, got["D001"].favourite) == (69, 770, "pho")
-    assert (got["D002"].join_date, got["D002"].favourite) == (D(2020, 11, 5), "dal")
-    assert (got["D004"].total_spend, got["D004"].points, got["D004"].favourite) == (None, 0, "tea")
-    assert (got["D005"].total_spend, got["D005"].points, got["D005"].favourite) == (None, 0, None)
+    assert set(got) == {"K1", "K2", "K3", "K4", "K5"}
+    assert (got["K1"].total_spend, got["K1"].points, got["K1"].favourite) == (64, 820, "gyoza")
+    assert (got["K2"].join_date, got["K2"].favourite) == (D(2020, 12, 1), "gyoza")
+    assert (got["K4"].total_spend, got["K4"].points, got["K4"].favourite) == (None, 0, "mochi")
+    assert (got["K5"].total_spend, got["K5"].points, got["K5"].favourite) == (None, 0, None)
 
 
 @pytest.fixture(scope="module")
