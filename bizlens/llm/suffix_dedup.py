@@ -301,7 +301,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str]
 
     rows = documents.select(
         F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("document"),
-        F.struct(F.lit(True).alias("row"), *(F.col(f"`{c}`") for c in carry)).alias("carried"),
+        F.struct(*([F.col(f"`{c}`") for c in carry] or [F.lit(True).alias("nothing")])).alias("carried"),
     )
     spans = repeated_spans(rows.select("document", "text"), length)
     schema = rows.select("doc_id", "carried").schema

@@ -16,21 +16,36 @@ from bizlens.llm import decontaminate, language, packing, simhash, suffix_dedup
 from bizlens.llm.storage import store
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Texts under a ``doc_id`` made from id and text, so that each row is judged by itself.
+
+    Rows without an id, or with the id of a different text, are then not mixed up. Only rows equal in
+    both share a key.
+    """
+    return documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the rejected; rows without an id stay."""
-    return documents.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    """The documents whose key is not a ``doc_id`` of ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("rejected_key")).distinct()
+    own = F.xxhash64(documents["doc_id"], documents["text"])
+    return documents.join(keys, own == keys["rejected_key"], "left_anti")
 
 
 def known_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; blank ones and mere symbols go."""
-    found = language.identify_languages(documents, language.learn_languages(documents))
+    found = language.identify_languages(_keyed(documents), language.learn_languages(documents))
     return _without(documents, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(documents, shingle_words=3, max_bits=3)
-    return _without(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep one document of each group of near copies, the one with the smallest key.
+
+    A row that repeats another, id and text, is a copy too.
+    """
+    groups = simhash.near_duplicates(_keyed(documents), shingle_words=3, max_bits=3)
+    kept = _without(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_text(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +65,7 @@ def without_repeated_text(spark: SparkSession, documents: DataFrame, data_dir: s
 def without_benchmark_items(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(documents, decontaminate.find_items(documents, items, words=5, containment=0.8))
+    return _without(documents, decontaminate.find_items(_keyed(documents), items, words=5, containment=0.8))
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
