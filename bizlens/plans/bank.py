@@ -26,6 +26,7 @@ from bizlens.functions import (
     year_month,
 )
 from bizlens.operators import (
+    broadcast_if_small,
     approx_percentiles,
     daily_balances,
     exact_percentiles,
@@ -486,6 +487,43 @@ def ledger_clean(txns: DataFrame, path: str) -> DataFrame:
     return clean
 
 
+def node_storage(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Storage that each node must provide at every month end, by the balances of its customers.
+
+    An assignment counts from its start until it ends or the customer's next one starts, so each
+    month end of a customer meets at most one. Customers without one form a row of their own.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_date")
+    stays = nodes.distinct().select(
+        F.col("customer_id").alias("_customer"),
+        "region_id",
+        "node_id",
+        "start_date",
+        F.least("end_date", F.date_sub(F.lead("start_date").over(w), 1)).alias("_last_day"),
+    )
+    month_end = F.last_day("_month")
+    return (
+        _filled_months(txns)
+        .select("customer_id", "_month", "balance")
+        .join(
+            stays,
+            (F.col("customer_id") == F.col("_customer"))
+            & month_end.between(F.col("start_date"), F.col("_last_day")),
+            "left",
+        )
+        .groupBy("_month", "region_id", "node_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum(F.greatest("balance", F.lit(0))).cast("bigint").alias("storage"),
+        )
+        .join(broadcast_if_small(regions), "region_id", "left")
+        .select(
+            year_month(F.col("_month")).alias("year_month"),
+            "region_id", "region_name", "node_id", "customers", "storage",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs: read the raw tables from a data directory and run one analysis.
 
@@ -608,3 +646,8 @@ def bank_ledger_clean(
     """Write the clean ledger and its quarantine; return the clean ledger."""
     path = f"{output_root(spark, out_dir)}/bank_ledger"
     return ledger_clean(_txns(spark, data_dir), path)
+
+
+def bank_node_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    regions = read_table(spark, data_dir, "bank_regions")
+    return node_storage(_txns(spark, data_dir), _nodes(spark, data_dir), regions)

@@ -873,6 +873,53 @@ def net_income_per_trip(orders: DataFrame, runner_orders: DataFrame) -> DataFram
     )
 
 
+def _hour_of(moment: Column) -> Column:
+    return moment - F.make_dt_interval(mins=F.minute(moment), secs=F.second(moment))
+
+
+def fleet_demand(runner_orders: DataFrame) -> DataFrame:
+    """Runs under way in every hour, and the most at any one moment of it.
+
+    Runs that start or end in the same second are added up first, so the running count of an hour
+    passes over 3,600 rows at most.
+    """
+    end = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))
+    runs = (
+        clean_runs(runner_orders)
+        .filter("cancellation IS NULL AND pickup_time IS NOT NULL AND duration > 0")
+        .select("runner_id", "pickup_time", end.alias("_end"))
+    )
+    last = _hour_of(F.col("_end") - F.make_dt_interval(secs=F.lit(1)))
+    hours = F.sequence(_hour_of(F.col("pickup_time")), last, F.expr("interval 1 hour"))
+    hourly = runs.withColumn("hour_start", F.explode(hours))
+    counts = hourly.groupBy("hour_start").agg(
+        F.count_if(F.col("pickup_time") >= F.col("hour_start")).alias("pickups"),
+        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct("runner_id").alias("runners"),
+    )
+    change = lambda moment, by: F.struct(moment.alias("moment"), F.lit(by).alias("by"))
+    changes = (
+        hourly.select(
+            "hour_start",
+            F.inline(F.array(
+                change(F.greatest("pickup_time", "hour_start"), 1), change(F.col("_end"), -1)
+            )),
+        )
+        .groupBy("hour_start", "moment")
+        .agg(F.sum("by").alias("by"))
+    )
+    # An end after the hour comes last in it and cannot raise the peak.
+    w = Window.partitionBy("hour_start").orderBy("moment")
+    peaks = (
+        changes.withColumn("_running", F.sum("by").over(w))
+        .groupBy("hour_start")
+        .agg(F.max("_running").alias("peak"))
+    )
+    return counts.join(peaks, "hour_start").select(
+        "hour_start", "pickups", "runs", "runners", "peak"
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -1136,3 +1183,7 @@ def delivery_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_net_income_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_income_per_trip(_orders(spark, data_dir), _runners(spark, data_dir))
+
+
+def delivery_fleet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet_demand(_runners(spark, data_dir))

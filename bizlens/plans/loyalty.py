@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import date_lit
@@ -48,7 +48,14 @@ def first_join_dates(members: DataFrame) -> DataFrame:
 
 
 def _member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return menu_sales(sales, menu).join(first_join_dates(members), "customer_id")
+    """Members' sales as one row per customer, day and product, with their number ``sold``.
+
+    Sales are counted before they meet the join dates, so a busy customer brings few rows there.
+    """
+    daily = menu_sales(sales, menu).groupBy(
+        "customer_id", "order_date", "product_name", "price"
+    ).agg(F.count(F.lit(1)).alias("sold"))
+    return daily.join(first_join_dates(members), "customer_id")
 
 
 def _points(price, bonus_products: Sequence[str], rate: int, multiplier: int, doubled=None):
@@ -59,9 +66,15 @@ def _points(price, bonus_products: Sequence[str], rate: int, multiplier: int, do
     return F.when(boosted, base * F.lit(multiplier)).otherwise(base)
 
 
-def _rows_on_day(rows: DataFrame, day: DataFrame) -> DataFrame:
-    """Rows of ``rows`` on each customer's chosen day (``day``: customer_id, order_date)."""
-    return rows.join(day, ["customer_id", "order_date"])
+def _on_day(counted: DataFrame, day: Column) -> DataFrame:
+    """Counted sales on each customer's day ``day``, an aggregate over the customer's rows."""
+    chosen = day.over(Window.partitionBy("customer_id"))
+    return counted.withColumn("_day", chosen).filter(F.col("order_date") == F.col("_day"))
+
+
+def _each_sale(counted: DataFrame) -> DataFrame:
+    """One row per sale again."""
+    return counted.withColumn("_sale", F.explode(F.sequence(F.lit(1).cast("bigint"), "sold")))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -148,21 +161,20 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     after = _member_sales(sales, menu, members).filter(
         F.col("order_date") >= F.col("join_date")
     )
-    first = after.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return _rows_on_day(after, first).select("customer_id", "product_name")
+    first = _on_day(after, F.min("order_date"))
+    return _each_sale(first).select("customer_id", "product_name")
 
 
 def _last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     before = _member_sales(sales, menu, members).filter(
         F.col("order_date") < F.col("join_date")
     )
-    last = before.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    return _rows_on_day(before, last)
+    return _on_day(before, F.max("order_date"))
 
 
 def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale row on each member's last visit strictly before joining."""
-    return _last_before_join(sales, menu, members).select(
+    return _each_sale(_last_before_join(sales, menu, members)).select(
         "customer_id", "product_name", "order_date", "join_date"
     )
 
@@ -182,8 +194,8 @@ def pre_join_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Da
         F.col("order_date") < F.col("join_date")
     )
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.concat_ws(" ", F.sum("price").cast("string"), F.lit("$")).alias("_spent"),
+        F.sum("sold").alias("items"),
+        F.concat_ws(" ", F.sum(F.col("price") * F.col("sold")).cast("string"), F.lit("$")).alias("_spent"),
     ).select(
         "customer_id",
         "items",
@@ -229,17 +241,30 @@ def promo_points(
     )
     in_promo = F.col("order_date") < F.date_add("join_date", promo_days)
     return s.groupBy("customer_id").agg(
-        F.sum(_points(F.col("price"), bonus_products, rate, multiplier, doubled=in_promo))
+        F.sum(
+            _points(F.col("price"), bonus_products, rate, multiplier, doubled=in_promo)
+            * F.col("sold")
+        )
         .cast("bigint")
         .alias("points")
     )
 
 
 def member_flag(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every menu sale with 'Y' from the customer's earliest join date on, else 'N'."""
-    s = menu_sales(sales, menu).join(first_join_dates(members), "customer_id", "left")
-    member = F.when(F.col("order_date") >= F.col("join_date"), "Y").otherwise("N")
-    return s.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    """Every menu sale with 'Y' from the customer's earliest join date on, else 'N'.
+
+    The days as a member are worked out from distinct days and joined on customer and day, which
+    spreads a busy customer's sales.
+    """
+    days = sales.select("customer_id", "order_date").distinct()
+    member_days = (
+        days.join(first_join_dates(members), "customer_id")
+        .filter(F.col("order_date") >= F.col("join_date"))
+        .select("customer_id", "order_date", F.lit("Y").alias("_member"))
+    )
+    s = menu_sales(sales, menu).join(member_days, ["customer_id", "order_date"], "left")
+    member = F.coalesce("_member", F.lit("N")).alias("member")
+    return s.select("customer_id", "order_date", "product_name", "price", member)
 
 
 def member_rank(flagged: DataFrame) -> DataFrame:

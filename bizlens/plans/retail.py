@@ -232,6 +232,62 @@ def discount_bands(sales: DataFrame, width: int = 5) -> DataFrame:
     ).select("band", "txns", "quantity", "revenue", "discount")
 
 
+def product_affinity(sales: DataFrame) -> DataFrame:
+    """How likely one or two products in a basket bring a further one.
+
+    Equal baskets are counted once before they are taken apart into sets of one to three products.
+    """
+    baskets = (
+        sales.groupBy("txn_id").agg(F.sort_array(F.collect_set("prod_id")).alias("products"))
+        .groupBy("products").agg(F.count(F.lit(1)).alias("n"))
+    )
+    none = F.array(F.lit(None).cast("string"))
+    after = lambda place: F.slice("products", place + 2, F.size("products"))
+    sets = (
+        baskets.select("products", "n", F.posexplode("products").alias("_i", "a"))
+        .select("products", "n", "a", "_i", F.posexplode(F.concat(none, after(F.col("_i")))).alias("_j", "b"))
+        .select(
+            "n", "a", "b",
+            F.explode(
+                F.when(F.col("_j") == 0, none)
+                .otherwise(F.concat(none, after(F.col("_i") + F.col("_j"))))
+            ).alias("c"),
+        )
+        .groupBy("a", "b", "c").agg(F.sum("n").alias("baskets"))
+    )
+    rule = lambda first, second, then: F.struct(
+        F.col(first).alias("product_1"),
+        (F.col(second) if second else F.lit(None).cast("string")).alias("product_2"),
+        F.col(then).alias("consequent"),
+    )
+    rules = sets.filter(F.col("b").isNotNull()).select(
+        "baskets",
+        F.inline(
+            F.when(F.col("c").isNull(), F.array(rule("a", None, "b"), rule("b", None, "a")))
+            .otherwise(F.array(rule("a", "b", "c"), rule("a", "c", "b"), rule("b", "c", "a")))
+        ),
+    )
+    given = sets.filter(F.col("c").isNull()).select(
+        F.col("a").alias("product_1"), F.col("b").alias("_second"), F.col("baskets").alias("_given")
+    )
+    single = sets.filter(F.col("b").isNull()).select(
+        F.col("a").alias("consequent"), F.col("baskets").alias("_then")
+    )
+    total = baskets.agg(F.sum("n")).scalar().cast("double")
+    confidence = F.col("baskets") / F.col("_given")
+    return (
+        rules.join(given.withColumnRenamed("product_1", "_first"),
+                   (F.col("product_1") == F.col("_first")) & F.col("product_2").eqNullSafe(F.col("_second")))
+        .join(single, "consequent")
+        .select(
+            "product_1", "product_2", "consequent", "baskets",
+            (F.col("baskets") / total).alias("support"),
+            confidence.alias("confidence"),
+            (confidence * total / F.col("_then")).alias("lift"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -318,3 +374,7 @@ def retail_member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return discount_bands(_sales(spark, data_dir))
+
+
+def retail_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_affinity(_sales(spark, data_dir))

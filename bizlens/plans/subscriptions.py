@@ -522,6 +522,86 @@ def monthly_revenue(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
+def management_metrics(subs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Customers by plan at each month end of ``year``, new and churned ones, and revenue."""
+    first_month, last_month = (date_lit(dt.date(year, m, 1)) for m in (1, 12))
+    month = F.trunc("start_date", "month")
+    following = F.trunc(F.lead("start_date").over(_event_order()), "month")
+    until = F.least(F.coalesce(F.add_months(following, -1), last_month), last_month)
+    dated = events(subs).select(
+        "customer_id",
+        "plan_id",
+        month.alias("month"),
+        month_starts(F.greatest(month, first_month), until).alias("_held"),
+        F.lag("start_date").over(_event_order()).isNull().alias("_new"),
+    )
+    held = dated.select("plan_id", F.explode("_held").alias("month")).groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *(F.count_if(F.col("plan_id") == p).alias(f"plan_{p}") for p in (TRIAL, 1, 2, 3)),
+    )
+    moves = dated.filter(F.year("month") == year).groupBy("month").agg(
+        F.count_if("_new").alias("new_customers"),
+        F.count_distinct(F.when(F.col("plan_id") == 4, F.col("customer_id"))).alias("churned"),
+    )
+    revenue = payments(subs, year).groupBy(F.trunc("payment_date", "month").alias("month")).agg(
+        F.sum("amount").cast(MONEY).alias("revenue")
+    )
+    months = subs.sparkSession.range(1).select(
+        F.explode(month_starts(first_month, last_month)).alias("month")
+    )
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    active = count("plan_0") + count("plan_1") + count("plan_2") + count("plan_3")
+    earned = F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY)
+    ratio = lambda part, whole: F.when(whole != 0, part.cast("double") / whole.cast("double"))
+    return (
+        months.join(held, "month", "left").join(moves, "month", "left").join(revenue, "month", "left")
+        .select(
+            year_month(F.col("month")).alias("year_month"),
+            count("customers").alias("customers"),
+            active.alias("active"),
+            (active - count("plan_0")).alias("paying"),
+            count("plan_0").alias("trial"),
+            count("plan_1").alias("basic_monthly"),
+            count("plan_2").alias("pro_monthly"),
+            count("plan_3").alias("pro_annual"),
+            count("new_customers").alias("new_customers"),
+            count("churned").alias("churned"),
+            ratio(count("new_customers"), count("churned")).alias("new_per_churned"),
+            earned.alias("revenue"),
+            ratio(earned, active).alias("revenue_per_active"),
+        )
+    )
+
+
+def retention_cohorts(
+    subs: DataFrame, days: Sequence[int] = (7, 30, 90, 180, 365), data_end: dt.date = HORIZON
+) -> DataFrame:
+    """Share of each month's new customers still subscribed some days after joining.
+
+    A cohort gets a row for a number of days only once all of it has been observed that long.
+    """
+    joined = F.min("start_date").over(Window.partitionBy("customer_id"))
+    last_plan = lambda d: F.max_by(
+        "plan_id",
+        F.when(F.col("start_date") <= F.date_add("_joined", d), F.struct("start_date", "plan_id")),
+    )
+    customers = events(subs).withColumn("_joined", joined).groupBy("customer_id", "_joined").agg(
+        F.array(*(
+            F.struct(F.lit(d).alias("day"), (last_plan(d) != 4).alias("kept")) for d in days
+        )).alias("_days")
+    )
+    return (
+        customers.select(F.trunc("_joined", "month").alias("_month"), F.inline("_days"))
+        .filter(F.date_add(F.last_day("_month"), F.col("day")) <= date_lit(data_end))
+        .groupBy("_month", "day")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("kept").alias("retained"))
+        .select(
+            year_month(F.col("_month")).alias("cohort"), "day", "customers", "retained",
+            share_pct(F.col("retained"), F.col("customers")).alias("pct"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -638,3 +718,11 @@ def subs_customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subs_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_revenue(_subs(spark, data_dir))
+
+
+def subs_management_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return management_metrics(_subs(spark, data_dir))
+
+
+def subs_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention_cohorts(_subs(spark, data_dir))

@@ -7,11 +7,11 @@ instead of recomputing it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from bizlens.operators import output_root, write_table
 from bizlens.sources import SCHEMAS, read_table
@@ -38,6 +38,54 @@ def conform(df: DataFrame, schema: str | StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
 
 
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NULLs, distinct values and range of every column, and the repeated rows of every table.
+
+    Each table is reduced to its distinct rows with their counts, then all columns of all tables are
+    counted in one pass over (column, value) pairs. Whole numbers, text, dates, times and booleans
+    are supported.
+    """
+
+    def entry(name: str, kind: DataType) -> Column:
+        value = F.date_format(name, "yyyy-MM-dd HH:mm:ss") if "timestamp" in kind.typeName() else F.col(name)
+        number = F.col(name).cast("decimal(38,0)") if isinstance(kind, IntegralType) else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(F.col(name).isNotNull(), F.struct(  # orders as the value does, and tells values apart
+                number.cast("decimal(38,0)").alias("number"), F.col(name).cast("string").alias("exact"),
+                value.cast("string").alias("shown"),
+            )).alias("value"),
+        )
+
+    counted, names = None, []
+    for table, df in tables.items():
+        columns = [entry(f.name, f.dataType) for f in df.schema.fields]
+        names += [(table, f.name) for f in df.schema.fields]
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        own = rows.select(F.lit(table).alias("table_name"), "_copies", F.inline(F.array(*columns)))
+        counted = own if counted is None else counted.union(own)
+    found = (
+        counted.groupBy("table_name", "column_name", "value")
+        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("_rows").alias("row_count"),
+            (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeated_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("_rows"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value")["shown"].alias("min_value"),
+            F.max("value")["shown"].alias("max_value"),
+        )
+    )
+    listed = found.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    counts = ("row_count", "repeated_rows", "null_count", "distinct_count")
+    return listed.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts),  # an empty table
+        "min_value", "max_value",
+    )
+
+
 def table_scan(
     spark: SparkSession,
     data_dir: str,
@@ -65,3 +113,8 @@ def table_materialize(
     """A table written over its stored copy and read back (a fresh copy per run)."""
     path = f"{output_root(spark, out_dir)}/{name}_copy"
     return write_table(read_table(spark, data_dir, name), path)
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of all raw tables, as stored."""
+    return profile({name: read_table(spark, data_dir, name) for name in SCHEMAS})

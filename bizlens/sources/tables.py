@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
     "customer_transactions": (
         "customer_id BIGINT, txn_date DATE, txn_type STRING, txn_amount INT"
     ),
+    "bank_regions": "region_id INT, region_name STRING",
     # retail
     "retail_sales": (
         "prod_id STRING, qty INT, price INT, discount INT, member BOOLEAN, txn_id STRING, "

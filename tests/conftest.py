@@ -15,6 +15,7 @@ TABLES = (
     "diner_sales", "diner_menu", "diner_members", "pizza_orders", "runner_orders",
     "order_ratings", "pizza_recipes", "pizza_toppings", "subscriptions", "customer_nodes",
     "customer_transactions", "retail_sales", "runners", "product_details",
+    "bank_regions",
 )
 
 

@@ -158,3 +158,19 @@ def test_approx_quartiles_stay_within_rank_error(spark):
         assert v in values
         assert sum(x < v for x in values) <= p * n + 0.01 * n
         assert sum(x <= v for x in values) >= p * n - 0.01 * n
+
+
+def test_busy_customer_brings_few_rows_to_the_join_dates(spark):
+    # Made up for the test: one customer with nearly all sales.
+    sales = spark.range(3000).selectExpr(
+        "IF(id = 0, 'b', 'a') AS customer_id", "date_add(DATE'2021-01-01', CAST(id % 3 AS INT)) AS order_date",
+        "CAST(id % 2 AS INT) AS product_id",
+    )
+    menu = spark.createDataFrame([(0, "soup", 5), (1, "sushi", 7)], "product_id int, product_name string, price int")
+    members = spark.createDataFrame([("a", "2021-01-02"), ("b", "2021-01-01")], "customer_id string, join_date string")
+    members = members.selectExpr("customer_id", "CAST(join_date AS DATE) AS join_date")
+    counted = loyalty._member_sales(sales, menu, members).collect()
+    assert len(counted) == 7 and sum(r.sold for r in counted) == 3000
+    assert loyalty.first_after_join(sales, menu, members).count() == 1001
+    flags = loyalty.member_flag(sales, menu, members).groupBy("member").count().collect()
+    assert {r.member: r["count"] for r in flags} == {"Y": 2001, "N": 999}

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bizlens.operators import read_current, write_split, write_table
-from bizlens.plans import delivery, subscriptions
+from bizlens.plans import delivery, subscriptions, tables
+from bizlens.sources import SCHEMAS
+from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_connection
 
 
 def test_write_table_replaces_the_earlier_copy(spark, scratch_dir):
@@ -83,3 +87,27 @@ def test_an_empty_replacement_is_current_and_an_unfinished_one_is_not(spark, scr
         f"{path}/snapshot=99990101"
     )
     assert read_current(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_profile_matches_plain_counts(spark, dataset):
+    folder = data_root() / dataset
+    con = duck_connection(folder)
+    wanted = []
+    for table in SCHEMAS:
+        rows, different = con.sql(
+            f"SELECT (SELECT COUNT(*) FROM {table}), (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table}))"
+        ).fetchall()[0]
+        for c, kind in zip(con.table(table).columns, con.table(table).types):
+            shown = f"strftime({c}, '%Y-%m-%d %H:%M:%S')" if str(kind) == "TIMESTAMP" else f"CAST({c} AS VARCHAR)"
+            ends = ", ".join(f"(SELECT {shown} FROM (SELECT {f}({c}) AS {c} FROM {table}))" for f in ("MIN", "MAX"))
+            counts = con.sql(f"SELECT COUNT(*) - COUNT({c}), COUNT(DISTINCT {c}), {ends} FROM {table}").fetchall()[0]
+            wanted.append((table, c, rows, rows - different, *counts))
+    assert_same_rows(tables.table_profile(spark, str(folder)).collect(), wanted, dataset)
+
+
+def test_profile_of_an_empty_table_lists_its_columns(spark):
+    empty = spark.createDataFrame([], "id bigint, seen timestamp_ntz, ok boolean")
+    assert sorted(map(tuple, tables.profile({"t": empty}).collect())) == [
+        ("t", c, 0, 0, 0, 0, None, None) for c in ("id", "ok", "seen")
+    ]
