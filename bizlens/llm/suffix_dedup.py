@@ -25,11 +25,13 @@ from bizlens.llm.storage import store
 from bizlens.llm.texts import power_tables, mix, text_bytes
 
 #: Bytes of an anchor, and the text size from which a transform is made.
-ANCHOR, CHUNK = 32, 300_000
+ANCHOR, CHUNK = 32, 1_000_000
 #: Most bytes of different runs that meet at one anchor; beyond it they meet window by window.
 MEETING = 4_000_000
 #: Bits for a position in the packed sort keys of ``suffix_order``.
 PLACE = 21
+#: Length of the strings from which the search for repeats starts.
+SHORT = 12
 SEPARATOR = 0xFF  # not a byte of UTF-8
 
 
@@ -108,23 +110,38 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         width *= 2
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes, ``most`` at most, each suffix in order shares with the one before it; -1 for the first."""
+    shared, same = np.zeros(len(text), np.int16), np.ones(len(text), bool)
+    same[0], shared[0] = False, -1
+    wrapped = np.append(text, text[np.arange(most) % len(text)])
+    for i in range(most):
+        letters = wrapped[i:][order]
+        same[1:] &= letters[1:] == letters[:-1]
+        shared += same
+    return shared
+
+
 def parted_suffixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """Whether each suffix in order differs from the one before it within ``depth`` bytes.
 
     Breadth-first backward extension: an interval of suffixes that start with a string gives, for
     each byte before it, the interval of the longer string. An interval whose end is new parts two
-    suffixes at just this length; one whose end is known adds nothing and is dropped.
+    suffixes at just this length; one whose end is known adds nothing and is dropped. Nearly every
+    suffix is parted from its neighbour within a few bytes, so the search starts from the intervals
+    of all strings of ``SHORT`` bytes, which are read off the text.
     """
-    n = len(text)
+    n, start = len(text), min(SHORT, depth)
     before = text[order - 1]
     by = np.argsort(before, kind="stable")
     extend = np.empty(n, np.int32)
     extend[by] = np.arange(n, dtype=np.int32)
     letter, owner = before[by], np.empty(n, np.int32)
-    parted = np.zeros(n + 1, bool)
-    parted[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for _ in range(depth):
+    shared = common_prefixes(text, order, start)
+    parted = np.append(shared < start, True)
+    begins, high = np.flatnonzero(parted[:-1]), np.flatnonzero(shared == start - 1)
+    low = begins[np.searchsorted(begins, high) - 1]
+    for _ in range(start, depth):
         if not len(low):
             break
         size = high - low
@@ -132,7 +149,8 @@ def parted_suffixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
         to = extend[member]
         owner[to] = np.repeat(np.arange(len(low), dtype=np.int32), size)
         to.sort()
-        same = (to[1:] == to[:-1] + 1) & (owner[to[1:]] == owner[to[:-1]]) & (letter[to[1:]] == letter[to[:-1]])
+        of, by = owner[to], letter[to]
+        same = (to[1:] == to[:-1] + 1) & (of[1:] == of[:-1]) & (by[1:] == by[:-1])
         first = np.flatnonzero(np.append(True, ~same))
         low, high = to[first], to[np.append(first[1:], len(to)) - 1] + 1
         new = ~parted[high]
