@@ -38,14 +38,8 @@ def round_ratio(num: Column, den: Column | int, places: int) -> Column:
 
 
 def trunc_div(num: Column, den: Column) -> Column:
-    """Integer quotient truncated toward zero (so -7 over 2 gives -3); NULL for a zero divisor.
-
-    Spark's remainder keeps the dividend's sign, so ``num - num % den`` is an exact multiple of
-    ``den`` on the side of zero.
-    """
-    n = _whole(num)
-    d = _whole(den)
-    return F.when(d != 0, ((n - n % d) / d).cast("bigint"))
+    """Integer quotient truncated toward zero (so -7 over 2 gives -3); NULL for a zero divisor."""
+    return F.when(den != 0, F.call_function("div", num, den))
 
 
 def share_pct(part: Column, whole: Column) -> Column:

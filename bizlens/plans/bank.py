@@ -355,55 +355,48 @@ def _daily(txns: DataFrame) -> DataFrame:
     )
 
 
-def balance_stats(txns: DataFrame) -> DataFrame:
+def _month_stats(txns: DataFrame) -> DataFrame:
     """Minimum, truncated mean and maximum of the running balance per customer and month.
 
     Every transaction row weighs once; rows of one day share that day's balance, so the month's
     mean is ``sum(balance x rows of the day) / rows``, computed from the per-day reduction.
     """
-    return (
-        _daily(txns)
-        .groupBy("customer_id", "month")
-        .agg(
-            F.min("balance").alias("min_balance"),
-            trunc_div(F.sum(F.col("balance") * F.col("txns")), F.sum("txns")).alias(
-                "avg_balance"
-            ),
-            F.max("balance").alias("max_balance"),
-        )
-        .select(
-            "customer_id",
-            year_month(F.col("month")).alias("year_month"),
-            "min_balance",
-            "avg_balance",
-            "max_balance",
-        )
+    return _daily(txns).groupBy("customer_id", "month").agg(
+        F.min("balance").alias("min_balance"),
+        trunc_div(F.sum(F.col("balance") * F.col("txns")), F.sum("txns")).alias("avg_balance"),
+        F.max("balance").alias("max_balance"),
     )
 
 
-def _previous_or_own(per_month: DataFrame, value: str) -> DataFrame:
-    """Allocation: the previous month's ``value``; the first month uses its own."""
-    w = Window.orderBy("year_month")
+def balance_stats(txns: DataFrame) -> DataFrame:
+    """Minimum, truncated mean and maximum running balance, with months as text."""
+    return _month_stats(txns).select(
+        "customer_id",
+        year_month(F.col("month")).alias("year_month"),
+        "min_balance",
+        "avg_balance",
+        "max_balance",
+    )
+
+
+def _previous_or_own(balances: DataFrame, value: str) -> DataFrame:
+    """Allocation: the previous month's sum of positive ``value``; the first month uses its own."""
+    per_month = balances.groupBy("month").agg(F.sum(F.greatest(value, F.lit(0))).alias("s"))
+    previous = F.lag("s").over(Window.orderBy("month"))
     return per_month.select(
-        "year_month",
-        F.coalesce(F.lag(value).over(w), F.col(value)).cast("bigint").alias("allocation"),
+        year_month(F.col("month")).alias("year_month"),
+        F.coalesce(previous, F.col("s")).cast("bigint").alias("allocation"),
     )
 
 
 def allocation_month_end(txns: DataFrame) -> DataFrame:
     """Storage per month from the previous month's positive closing balances."""
-    per_month = closing_balance(txns).groupBy("year_month").agg(
-        F.sum(F.greatest("balance", F.lit(0))).alias("s")
-    )
-    return _previous_or_own(per_month, "s")
+    return _previous_or_own(_month_balances(counted_ledger(txns)), "balance")
 
 
 def allocation_average(txns: DataFrame) -> DataFrame:
     """Storage per month from the previous month's positive mean balances."""
-    per_month = balance_stats(txns).groupBy("year_month").agg(
-        F.sum(F.greatest("avg_balance", F.lit(0))).alias("s")
-    )
-    return _previous_or_own(per_month, "s")
+    return _previous_or_own(_month_stats(txns), "avg_balance")
 
 
 def allocation_realtime(txns: DataFrame) -> DataFrame:
@@ -442,29 +435,31 @@ def allocation_trailing_30d(txns: DataFrame, days: int = 30) -> DataFrame:
     last_s = F.trunc(
         F.least(F.coalesce(F.date_add("b", days), last_month), last_month), "month"
     )
+    reached = F.when(
+        last_s >= first_s, F.sequence(first_s, last_s, F.expr("interval 1 month"))
+    ).otherwise(F.array().cast("array<date>"))
+    # The month of the day itself comes along without weight, to show that it has counted rows.
     touched = intervals.withColumn(
-        "s",
-        F.explode(
-            F.when(
-                last_s >= first_s, F.sequence(first_s, last_s, F.expr("interval 1 month"))
-            ).otherwise(F.array().cast("array<date>"))
-        ),
+        "s", F.explode(F.array_union(reached, F.array(F.trunc("a", "month"))))
     )
     lo = F.greatest("a", F.date_sub("s", days))
     hi = F.least(F.coalesce("b", F.date_sub("s", 1)), F.date_sub("s", 1))
     overlap = F.greatest(F.datediff(hi, lo) + 1, F.lit(0))
     per_customer = touched.groupBy("customer_id", "s").agg(
-        F.sum(F.col("balance") * overlap).alias("weighted")
+        F.sum(F.col("balance") * overlap).alias("weighted"),
+        F.bool_or(F.trunc("a", "month") == F.col("s")).alias("active"),
     )
-    per_month = per_customer.groupBy("s").agg(
-        F.sum(F.greatest("weighted", F.lit(0))).alias("positive")
-    )
-    months = ledger.select(month_start(F.col("txn_date")).alias("s")).distinct()
-    return months.join(per_month, "s", "left").select(
-        year_month(F.col("s")).alias("year_month"),
-        (F.coalesce(F.col("positive"), F.lit(0)).cast("double") / F.lit(float(days))).alias(
-            "allocation"
-        ),
+    return (
+        per_customer.groupBy("s")
+        .agg(
+            F.sum(F.greatest("weighted", F.lit(0))).alias("positive"),
+            F.bool_or("active").alias("active"),
+        )
+        .filter("active")
+        .select(
+            year_month(F.col("s")).alias("year_month"),
+            (F.col("positive").cast("double") / F.lit(float(days))).alias("allocation"),
+        )
     )
 
 

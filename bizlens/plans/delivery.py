@@ -144,15 +144,19 @@ def clean_runs(runner_orders: DataFrame) -> DataFrame:
 
 
 def _runs_exact(runner_orders: DataFrame) -> DataFrame:
-    """Cleaned runs with distance kept as an exact decimal and a delivered flag."""
-    return runner_orders.distinct().select(
+    """Cleaned runs with distance kept as an exact decimal and a delivered flag.
+
+    Rows equal in order id are copies, so one per id is kept. Columns that a report does not use
+    are then never read, and the shuffle that removes copies also serves a join on the id.
+    """
+    return runner_orders.select(
         "order_id",
         "runner_id",
         timestamp_from_text(F.col("pickup_time")).alias("pickup_time"),
         number_from_text(F.col("distance"), _DISTANCE).alias("km"),
         number_from_text(F.col("duration"), "int").alias("duration"),
         is_missing(F.col("cancellation")).alias("delivered"),
-    )
+    ).dropDuplicates(["order_id"])
 
 
 def _per_order(orders: DataFrame) -> DataFrame:

@@ -161,6 +161,65 @@ def test_stints_skip_open_rows_and_keep_zero_days(spark):
     assert bank.node_count(df).first().nodes == 3
 
 
+def _by_key(df) -> dict:
+    """Rows as {first column: second column}."""
+    return {r[0]: r[1] for r in df.collect()}
+
+
+def test_active_customers(spark):
+    january, february = D(2020, 1, 9), D(2020, 2, 9)
+    kinds = {
+        1: ["deposit"] * 2 + ["purchase"] + ["withdrawal"] * 3,      # one purchase: active
+        2: ["deposit", "purchase"],                                  # one deposit only
+        3: ["deposit", "purchase", "withdrawal"] * 2,                # two of each
+        4: [" Deposit", "deposit", "WITHDRAWAL"],                    # active, whatever the spelling
+    }
+    rows = [(c, january, kind, None) for c, own in kinds.items() for kind in own] + [(1, february, "deposit", 5)]
+    df = spark.createDataFrame(rows, LEDGER)
+    assert _by_key(bank.active_customers(df)) == {"2020-01": 2, "2020-02": 0}
+    assert _by_key(bank.active_customers_filtered(df)) == {"2020-01": 2}
+
+
+def test_deposit_averages_and_type_totals(spark):
+    day = D(2020, 1, 1)
+    deposits = {1: [10, 15], 2: [7, None], 3: [1, 1, 2]}  # truncated means 12, 7 and 1
+    rows = [(c, day, "deposit", a) for c, own in deposits.items() for a in own]
+    rows += [(4, day, " Purchase", 90), (4, day, "purchase", 5), (4, day, None, 3), (4, day, "fee", None)]
+    df = spark.createDataFrame(rows, LEDGER)
+    assert tuple(bank.deposit_averages(df).first()) == (2, 6)
+    totals = {r.txn_type: (r.txns, r.total_amount) for r in bank.type_totals(df).collect()}
+    assert totals == {"deposit": (7, 36), "purchase": (2, 95), None: (1, 3), "fee": (1, None)}
+
+
+def test_allocations_follow_the_previous_month(spark):
+    rows = [(1, D(2020, 1, 10), "deposit", 100), (1, D(2020, 1, 20), "purchase", 40),
+            (1, D(2020, 2, 5), "purchase", 90), (2, D(2020, 1, 15), "deposit", 30), (2, D(2020, 3, 1), "deposit", 11)]
+    df = spark.createDataFrame(rows, LEDGER)
+    # closing balances: 60 and 30 in January, -30 in February, 41 in March
+    assert _by_key(bank.allocation_month_end(df)) == {"2020-01": 90, "2020-02": 90, "2020-03": 0}
+    # mean running balances: (100 + 60) / 2 and 30 in January
+    assert _by_key(bank.allocation_average(df)) == {"2020-01": 110, "2020-02": 110, "2020-03": 0}
+    assert _by_key(bank.allocation_realtime(df)) == {"2020-01": 190, "2020-02": 0, "2020-03": 41}
+    filled = {(r.customer_id, r.year_month): r.balance for r in bank.closing_balance_filled(df).collect()}
+    assert filled == {
+        (1, "2020-01"): 60, (1, "2020-02"): -30, (1, "2020-03"): -30,
+        (2, "2020-01"): 30, (2, "2020-02"): 30, (2, "2020-03"): 41,
+    }
+
+
+def test_stints_per_region_and_node(spark):
+    start = D(2020, 1, 1)
+    rows = [(1, 1, 1, start, start), (2, 1, 1, start, D(2020, 1, 11)), (3, 1, 2, start, D(2020, 1, 21)),
+            (4, 1, 2, start, D(2020, 1, 31)), (4, 1, 2, start, D(2020, 1, 31)), (5, 1, 3, start, OPEN),
+            (6, 2, 1, start, D(2020, 1, 5))]
+    df = spark.createDataFrame(rows, NODES)
+    percentiles = {r.region_id: (r.p50, r.p80, r.p95) for r in bank.stint_percentiles(df).collect()}
+    assert percentiles == {1: pytest.approx((15, 24, 28.5)), 2: (4, 4, 4)}
+    assert _by_key(bank.nodes_by_region(df)) == {1: 3, 2: 1}
+    means = {(r.region_id, r.node_id): (r.stints, r.avg_days) for r in bank.stint_by_region_node(df).collect()}
+    assert means == {(1, 1): (2, 5.0), (1, 2): (2, 25.0), (2, 1): (1, 4.0)}
+
+
 def test_approx_percentiles_stay_within_rank_error(spark):
     rnd = random.Random(5)
     rows = []

@@ -190,6 +190,77 @@ def test_add_product_replaces_and_is_repeatable(tables):
     ]
 
 
+def _by_key(df) -> dict:
+    """Rows as {first column: second column}."""
+    return {r[0]: r[1] for r in df.collect()}
+
+
+def test_order_volume(tables):
+    orders, runs, recipes, *_ = tables
+    assert delivery.item_count(orders).first().items == 10
+    assert delivery.order_count(orders).first().orders == 8
+    assert _by_key(delivery.hourly_volume(orders)) == {12: 9, 23: 1}
+    assert _by_key(delivery.weekday_volume(orders)) == {"tuesday  ": 2, "thursday ": 8}
+    mix = {(r.customer_id, r.pizza_name): r["items"] for r in delivery.customer_mix(orders, recipes).collect()}
+    assert mix == {
+        (501, "Ember"): 1, (501, "Harvest"): 1, (502, "Ember"): 1, (502, "Harvest"): 2, (503, "Harvest"): 1,
+        (504, "Ember"): 1, (506, "Ember"): 1, (507, "Ember"): 1,
+    }
+    assert _by_key(delivery.runs_by_runner(runs)) == {7: 2, 8: 2, 9: 2}
+
+
+def test_pickup_times(tables):
+    orders, runs, *_ = tables
+    # minutes to pickup: 12 and 25.5 (runner 8), 30 for three pizzas and 150 (9), 45 and 90 (7)
+    assert _by_key(delivery.pickup_minutes(orders, runs)) == {8: 18.75, 9: 60.0, 7: 67.5}
+    assert _by_key(delivery.pickup_minutes_per_order(orders, runs)) == {8: 18.75, 9: 90.0, 7: 67.5}
+    assert _by_key(delivery.prep_by_size(orders, runs)) == {3: 30.0, 1: 64.5}
+
+
+def test_distances_and_durations(tables):
+    orders, runs, *_ = tables
+    wanted = {501: 7.75, 502: 7.25, 504: 3.0, 506: 14.81, 507: 12.0}
+    assert _by_key(delivery.customer_distance(orders, runs)) == wanted
+    together = orders.withColumn("customer_id", F.lit(1).cast("bigint"))
+    assert _by_key(delivery.customer_distance(together, runs)) == {1: 8.38}            # 67.0625 km / 8 pizzas
+    assert _by_key(delivery.customer_distance_per_order(together, runs)) == {1: 8.76}  # 52.5625 km / 6 orders
+    assert delivery.duration_range(runs).first().range_minutes == 45
+    assert _by_key(delivery.success_rate(runs)) == pytest.approx({8: 100.0, 9: 200 / 3, 7: 200 / 3})
+
+
+def test_order_summary(tables):
+    orders, runs, _, _, ratings = tables
+    got = {
+        r.order_id: (r.customer_id, r.runner_id, r.rating, r.wait_minutes, r.duration, r.speed_kmh, r["items"])
+        for r in delivery.order_summary(orders, runs, ratings).collect()
+    }
+    assert got == {  # order 15 is delivered, but has no valid rating
+        11: (501, 8, 4, 12.0, 13, 30.0, 1), 12: (501, 8, None, 25.5, 24, 22.5, 1),
+        13: (502, 9, 3, 30.0, 18, 24.17, 3), 17: (506, 7, 5, 90.0, 45, 19.75, 1),
+    }
+
+
+def test_recipes_and_popular_changes(tables):
+    orders, _, recipes, toppings, _ = tables
+    rows = sorted(map(tuple, delivery.recipe_ids(recipes).collect()))
+    assert rows == [(1, 1), (1, 3), (1, 6), (1, 7), (2, 2), (2, 4), (2, 8)]
+    assert _by_key(delivery.recipe_text(recipes, toppings)) == {
+        "Harvest": "Leek, Fig, Kale, Olive", "Ember": "Gouda, Chili, Pesto",
+    }
+    assert _by_key(delivery.top_extras(orders, toppings, k=2)) == {"Ham": 3, "Gouda": 2}  # Leek ties with Gouda
+    assert _by_key(delivery.top_exclusions(orders, toppings)) == {"Chili": 3}
+    slots = {r.order_id: (r.exclusions, r.exclusions_2, r.extras, r.extras_2)
+             for r in delivery.split_modifiers(orders).collect()}
+    assert slots[11] == (None,) * 4 and slots[15] == (2, 4, 8, None) and slots[18] == (2, 4, 1, 9)
+
+
+def test_signup_weeks(spark):
+    days = [dt.date(2020, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 1, 4), dt.date(2021, 1, 8)]
+    runners = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "runner_id INT, registration_date DATE")
+    assert _by_key(delivery.weekly_signups(runners)) == {53: 2, 1: 2}
+    assert _by_key(delivery.weekly_signups_anchored(runners)) == {0: 1, 1: 2, 2: 1}
+
+
 def test_item_numbers_for_a_hot_block_of_identical_pizzas(spark):
     # Made-up order: one pizza description repeated far beyond an expansion chunk.
     t = T(2020, 5, 1, 12, 0, 0)

@@ -142,6 +142,24 @@ def test_retail_totals_and_baskets(till, spark):
     assert sum(r.revenue_pct for r in summary) == pytest.approx(100.0)
 
 
+def test_retail_summaries(till):
+    _, df = till
+    assert retail.txn_count(df).first().txns == 3
+    assert retail.avg_basket_width(df).first().avg_products == pytest.approx(5 / 3)
+    assert retail.avg_discount(df).first().avg_discount == pytest.approx((8 + 59.76) / 3)
+    assert tuple(retail.revenue_quartiles(df).first()) == (43.5, 80.0, 164.5)  # of 7, 80 and 249
+    assert _rows(retail.basket_products(df), "txn_id", "prod_id") == [
+        ("t1", "aaa"), ("t1", "bbb"), ("t2", "ccc"), ("t3", "bbb"), ("t3", "ddd"),
+    ]
+    columns = ("txns", "quantity", "revenue", "discount")
+    assert _rows(retail.member_summary(df), "member", *columns, "avg_txn_revenue") == [
+        (False, 2, 6, 157, 36.0, 78.5), (True, 2, 7, 179, 31.76, 89.5),
+    ]
+    assert _rows(retail.discount_bands(df), "band", *columns) == [
+        ("0-4 %", 1, 1, 7, 0.0), ("10-14 %", 1, 6, 80, 8.0), ("20-24 %", 1, 6, 249, 59.76),
+    ]
+
+
 def test_approx_quartiles_stay_within_rank_error(spark):
     rnd = random.Random(2)
     t = dt.datetime(2021, 1, 1)

@@ -98,7 +98,7 @@ def test_window_check_flags_a_window_over_raw_rows(spark):
 
 
 def test_scans_read_only_needed_columns_with_pushed_filters(spark):
-    from bizlens.plans import bank, retail
+    from bizlens.plans import bank, delivery, retail
 
     base = str(data_root() / "sf0.001")
     plan = _plan(retail.retail_quantity(spark, base))
@@ -107,3 +107,5 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark):
     assert "IsNotNull(txn_amount)" in plan
     plan = _plan(bank.bank_customers_by_region(spark, base))
     assert "ReadSchema: struct<customer_id:bigint,region_id:int>" in plan
+    plan = _plan(delivery.delivery_success_rate(spark, base))
+    assert "ReadSchema: struct<order_id:bigint,runner_id:bigint,cancellation:string>" in plan

@@ -133,6 +133,71 @@ def test_direct_downgrades_within_the_year(spark):
     assert subs.downgrade_count(_df(spark, rows[2:5])).first().customers == 0
 
 
+@pytest.fixture(scope="module")
+def log(spark):
+    return _df(spark, [
+        (1, 0, D(2020, 1, 5)), (1, 1, D(2020, 1, 12)), (1, 3, D(2021, 2, 1)),
+        (2, 0, D(2020, 1, 20)), (2, 4, D(2020, 1, 27)), (2, 1, D(2021, 2, 20)),  # leaves and comes back
+        (3, 0, D(2021, 1, 3)), (3, 2, D(2021, 1, 10)), (3, 2, D(2021, 1, 10)),   # exact repeat
+        (4, 0, D(2020, 6, 1)), (4, 3, D(2020, 6, 8)),
+    ])
+
+
+def _by_key(df) -> dict:
+    """Rows as {first column: second column}."""
+    return {r[0]: r[1] for r in df.collect()}
+
+
+def test_trials_and_churn(log):
+    assert subs.customer_count(log).first().customers == 4
+    assert _by_key(subs.trials_by_month(log)) == {1: 3, 6: 1}
+    assert _by_key(subs.trials_by_month_start(log)) == {D(2020, 1, 1): 2, D(2021, 1, 1): 1, D(2020, 6, 1): 1}
+    assert tuple(subs.churn_rate(log).first()) == (1, 4, 25.0)
+    assert tuple(subs.churn_after_trial(log).first()) == (1, 4, 25.0)
+    after = {r.plan_name: (r.customers, r.pct) for r in subs.plan_after_trial(log).collect()}
+    assert after == {p: (1, 25.0) for p in ("basic monthly", "churn", "pro monthly", "pro annual")}
+    assert subs.annual_upgrades(log).first().customers == 1
+
+
+def test_events_and_intervals(log):
+    later = {r.plan_id: r.events for r in subs.events_after_year(log).collect()}
+    assert later == {0: 1, 1: 1, 2: 1, 3: 1}
+    starts = [tuple(r) for r in subs.start_growth(log).orderBy("year_month").collect()]
+    assert starts == [("2020-01", 1, None, None), ("2020-06", 1, 1, 0.0), ("2021-01", 1, 1, 0.0), ("2021-02", 2, 1, 100.0)]
+    intervals = {(r.customer_id, r.plan_id): (r.price, r.next_date) for r in subs.plan_intervals(log).collect()}
+    assert intervals == {
+        (1, 1): (Decimal("9.90"), D(2021, 2, 1)), (1, 3): (Decimal("199.00"), None),
+        (2, 4): (None, D(2021, 2, 20)), (2, 1): (Decimal("9.90"), None),
+        (3, 2): (Decimal("19.90"), None), (4, 3): (Decimal("199.00"), None),
+    }
+    ranks = {(r.plan_id, r.plan_rank) for r in subs.plan_sequence(log).where("customer_id = 2").collect()}
+    assert ranks == {(0, 1), (4, 2), (1, 3)} and subs.journeys(log, [2, 9]).count() == 3
+
+
+def test_subscriber_months_run_to_the_horizon(spark):
+    # The basic plan is replaced in 2021, after the report year, so it keeps stepping beside the annual one.
+    df = _df(spark, [(1, 0, D(2020, 10, 8)), (1, 1, D(2020, 10, 15)), (1, 3, D(2021, 2, 1))])
+    basic = [(1, D(2020, m, 15), Decimal("9.90")) for m in (10, 11, 12)]
+    basic += [(1, D(2021, m, 15), Decimal("9.90")) for m in (1, 2, 3, 4)]
+    annual = [(3, D(2021, m, 1), Decimal("189.10")) for m in (2, 3, 4)]
+    wanted = sorted(basic + annual, key=lambda r: r[1])
+    assert _payments(subs.subscriber_months(df)) == [(1, *r, i) for i, r in enumerate(wanted, 1)]
+    growth = [tuple(r)[1:] for r in subs.base_growth(df).orderBy("year_month").collect()]
+    assert growth == [(1, None, None), *[(1, 1, 0.0)] * 3, (2, 1, 100.0), (2, 2, 0.0), (2, 2, 0.0)]
+
+
+def test_customer_lifecycle_and_revenue(spark):
+    df = _df(spark, [(1, 0, D(2020, 3, 1)), (1, 4, D(2020, 3, 8)), (2, 0, D(2019, 12, 25)), (2, 1, D(2020, 10, 10)),
+                     (3, 2, D(2021, 1, 2))])
+    assert sorted(map(tuple, subs.customer_lifecycle(df).collect())) == [
+        (1, D(2020, 3, 1), None, 4, True, Decimal("0.00")),
+        (2, D(2019, 12, 25), 1, 1, False, Decimal("29.70")),
+        (3, None, 2, 2, False, Decimal("0.00")),
+    ]
+    revenue = sorted(map(tuple, subs.monthly_revenue(df).collect()))
+    assert revenue == [(f"2020-{m}", 1, 1, Decimal("9.90")) for m in (10, 11, 12)]
+
+
 def test_snapshot_shares_add_up_to_at_least_100(spark):
     df = _df(spark, _random_log(seed=4))
     shares = [r.pct for r in subs.plan_snapshot(df).collect()]
