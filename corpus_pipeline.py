@@ -33,8 +33,14 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; blank ones and mere symbols go."""
-    found = language.identify_languages(_keyed(documents), language.learn_languages(documents))
+    """Keep documents in a language that the labelled ones teach; blank ones and mere symbols go.
+
+    The label ``und`` counts as none. Where no label teaches a language, every text with a letter stays.
+    """
+    languages = language.learn_languages(documents.where(F.col("lang") != language.UNKNOWN))
+    if not languages[0]:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(_keyed(documents), languages)
     return _without(documents, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 

@@ -91,3 +91,11 @@ def test_all_that_is_left_is_packed(stages):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert corpus_pipeline.run(spark, folder(spark, [], [])).count() == 0
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_stay_where_no_label_names_a_language(spark, label):
+    documents = [(1, words(30), label), (2, "中文", label), (3, None, label), (4, "", label), (5, "12 !?", label)]
+    path = folder(spark, documents, [])
+    left = corpus_pipeline.known_language(spark, spark.read.parquet(f"{path}/documents.parquet"), path)
+    assert ids([(r.doc_id, r.text) for r in left.collect()]) == [1, 2]
