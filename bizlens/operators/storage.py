@@ -72,12 +72,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return _read_snapshot(df.sparkSession, path, snapshot, df.schema)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The latest snapshot of a published table whose write was completed."""
+def complete_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The folders under ``path`` that match ``pattern`` and whose write was completed."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = system.globStatus(folder.suffix(f"/{SNAPSHOT}=*/_SUCCESS")) or []
-    names = [str(mark.getPath().getParent().toString()) for mark in done]
+    done = system.globStatus(folder.suffix(f"/{pattern}/_SUCCESS")) or []
+    return [str(mark.getPath().getParent().toString()) for mark in done]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest snapshot of a published table whose write was completed."""
+    names = complete_folders(spark, path, f"{SNAPSHOT}=*")
     if not names:
         raise FileNotFoundError(f"no complete snapshot under {path}")
     return spark.read.parquet(max(names))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_start, year_month
-from bizlens.operators.storage import output_root, shared_dir
+from bizlens.operators.storage import complete_folders, new_snapshot_id, output_root, shared_dir
 from bizlens.plans.bank import counted_ledger
 from bizlens.sources.tables import SCHEMAS, table_path
 
@@ -96,15 +96,15 @@ def append_changes(batch: DataFrame, table: str, batch_id: int) -> None:
 
 
 def _latest_snapshot(spark: SparkSession, table: str, schema: str):
-    """The newest consolidated snapshot and the last batch it covers, or (None, None)."""
-    try:
-        snaps = spark.read.schema(f"{schema}, {THROUGH} BIGINT").parquet(f"{table}/snapshots")
-    except AnalysisException:
-        return None, None
-    through = snaps.agg(F.max(THROUGH)).first()[0]
-    if through is None:
+    """The newest completely written snapshot and the last batch it covers, or (None, None)."""
+    covered = {
+        int(folder.rsplit("/", 2)[1].removeprefix(f"{THROUGH}=")): folder
+        for folder in complete_folders(spark, f"{table}/snapshots", f"{THROUGH}=*/*")
+    }
+    if not covered:
         return None, None
-    rows = snaps.filter(F.col(THROUGH) == through).drop(THROUGH)
+    through = max(covered)
+    rows = spark.read.schema(schema).parquet(covered[through])
     return rows.withColumn(BATCH, F.lit(through).cast("bigint")), through
 
 
@@ -125,8 +125,9 @@ def current_rows(
         if through is not None:
             changes = changes.filter(F.col(BATCH) > through)
         parts.append(changes)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     if not parts:
         return spark.createDataFrame([], schema)
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -141,13 +142,11 @@ def compact(
     """Append a consolidated snapshot of the table as of batch ``through``.
 
     Nothing is removed: later reads start from this snapshot and skip the change files it
-    covers. A snapshot written twice for the same batch holds the same rows twice, which the
-    latest-row read collapses.
+    covers. Each snapshot has a folder of its own and counts once its write is done, so one that
+    was interrupted is never read, and a batch that runs again writes another.
     """
     current = current_rows(spark, table, keys, values, schema)
-    current.withColumn(THROUGH, F.lit(through).cast("bigint")).write.mode("append").partitionBy(
-        THROUGH
-    ).parquet(f"{table}/snapshots")
+    current.write.parquet(f"{table}/snapshots/{THROUGH}={through}/{new_snapshot_id()}")
 
 
 @contextmanager

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bizlens.plans import bank
@@ -78,3 +80,27 @@ def test_streams_over_an_empty_ledger_publish_empty_tables(spark):
     monthly = ledger.monthly_net_stream(spark, data, f"{work}/monthly", f"{work}/ck_m")
     assert balances.count() == 0 and monthly.count() == 0
     assert monthly.columns == ["customer_id", "year_month", "amount"]
+
+
+def test_an_interrupted_snapshot_is_not_read(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = (["customer_id", "year_month"], ["amount"], ledger.MONTHLY_SCHEMA)
+    rows = [(c, "2020-01", 10 * c) for c in range(1, 6)]
+    ledger.append_changes(spark.createDataFrame(rows, ledger.MONTHLY_SCHEMA), table, 0)
+    partial = spark.createDataFrame(rows[:2], ledger.MONTHLY_SCHEMA).write
+    # Files without the marker of a finished write, as an interrupted commit leaves them.
+    partial.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/snapshots/through=0/interrupted"
+    )
+    assert sorted(map(tuple, ledger.current_rows(spark, table, *args).collect())) == rows
+    ledger.compact(spark, table, *args, 0)  # the batch runs again
+    assert sorted(map(tuple, ledger.current_rows(spark, table, *args).collect())) == rows
+
+
+def test_only_a_missing_change_log_counts_as_empty(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    keys, values = ["customer_id", "year_month"], ["amount"]
+    assert ledger.current_rows(spark, table, keys, values, ledger.MONTHLY_SCHEMA).count() == 0
+    ledger.append_changes(spark.createDataFrame([(1, "2020-01", 5)], ledger.MONTHLY_SCHEMA), table, 0)
+    with pytest.raises(AnalysisException, match="COLUMN_ALREADY_EXISTS"):
+        ledger.current_rows(spark, table, keys, values, f"{ledger.MONTHLY_SCHEMA}, AMOUNT BIGINT")
