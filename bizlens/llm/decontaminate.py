@@ -1,10 +1,10 @@
 """Benchmark items that a document contains.
 
 A test item is short and a document can be long, so their sets of word shingles are hardly alike
-even when the document holds the whole item. Items are therefore grouped by size, and each group is
-sought in windows of twice its size, slid over the document by half a window. A window that holds
-an item shares a good part of its shingles, so at least one of 64 MinHash values agrees. Every
-candidate is then checked by exact containment.
+even when the document holds the whole item. Items are therefore grouped by size, the number of
+their distinct shingles, and each group is sought in windows of twice its size, slid over the
+document by half a window. A window that holds an item shares a good part of its shingles, so at
+least one of 64 MinHash values agrees. Every candidate is then checked by exact containment.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class ItemIndex:
         hashes, offsets = shingle_hashes(pa.array(texts, pa.string()), words)
         self.groups: dict[int, list] = {}
         for i in range(len(ids)):
-            own = hashes[offsets[i]:offsets[i + 1]]
+            own = np.unique(hashes[offsets[i]:offsets[i + 1]])
             own = own[own != NONE]
             if len(own):
                 size = 1 << (len(own) - 1).bit_length()

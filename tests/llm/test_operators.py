@@ -109,6 +109,15 @@ def test_benchmark_items_are_found(spark, docs, texts, empty):
     assert decontaminate.find_items(docs, table.limit(0)).count() == decontaminate.find_items(empty, table).count() == 0
 
 
+def test_items_that_repeat_themselves_are_found(spark):
+    phrases = words(40).split() + [words(3) for _ in range(20)]
+    items = [(i, " ".join([phrase] * 50)) for i, phrase in enumerate(phrases)]
+    texts = [(i, f"{words(300)} {item} {words(300)}") for i, item in items]
+    docs, table = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, table).collect()}
+    assert {(i, i) for i, _ in items} <= found
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
