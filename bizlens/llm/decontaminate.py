@@ -5,6 +5,8 @@ even when the document holds the whole item. Items are therefore grouped by size
 their distinct shingles, and each group is sought in windows of twice its size, slid over the
 document by half a window. A window that holds an item shares a good part of its shingles, so at
 least one of 64 MinHash values agrees. Every candidate is then checked by exact containment.
+
+An item with fewer words than a shingle is sought as one shingle of its own length.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     out = np.zeros(len(single), np.uint64)
     for i in range(words):
         part = np.zeros(len(single), np.uint64)
-        part[:len(single) - i] = single[i:] if i else single
+        part[:max(0, len(single) - i)] = single[i:]
         out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(left > i, part, np.uint64(0))
     first = np.zeros(len(single), bool)
     first[offsets[:-1][sizes > 0]] = True
@@ -57,14 +59,20 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 class ItemIndex:
-    """MinHash values of the items, by size group."""
+    """MinHash values of the items, by size group, and hashes of those shorter than a shingle."""
 
     def __init__(self, ids: list[int], texts: list[str], words: int):
         self.words, self.ids = words, ids
         self.shingles = [shingles(t, words) for t in texts]
         hashes, offsets = shingle_hashes(pa.array(texts, pa.string()), words)
+        self.widths = [min(words, len(_WORD.findall(t.encode()))) for t in texts]
         self.groups: dict[int, list] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}
         for i in range(len(ids)):
+            if 0 < self.widths[i] < words:
+                only = shingle_hashes(pa.array([texts[i]], pa.string()), self.widths[i])[0][0]
+                self.short.setdefault(self.widths[i], {}).setdefault(int(only), []).append(i)
+                continue
             own = np.unique(hashes[offsets[i]:offsets[i + 1]])
             own = own[own != NONE]
             if len(own):
@@ -103,6 +111,15 @@ class ItemIndex:
                 size, block = size * 2, block.reshape(-1, 2).min(1)
         yield from found
 
+    def short_candidates(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """(text, item) for each item shorter than a shingle that a lower-cased text may hold."""
+        for width, items in self.short.items():
+            hashes, offsets = shingle_hashes(texts, width)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64)))
+            owner = np.searchsorted(offsets, at, "right") - 1
+            for text, value in set(zip(owner.tolist(), hashes[at].tolist())):
+                yield from ((text, i) for i in items[value])
+
 
 def find_items(documents: DataFrame, items: DataFrame, words: int = 5, containment: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item most of whose shingles it contains.
@@ -110,8 +127,9 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, containme
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Returns
     ``doc_id``, ``item_id`` and ``containment``, the share of the item's distinct ``words``-word
     shingles that occur in the document, where it reaches the bound. Case and ASCII punctuation are
-    ignored. A text of fewer words is a single shingle. Items or documents without words, or
-    without an id, match nothing; repeated rows give repeated pairs.
+    ignored. An item of fewer words is a single shingle of its own length, which a document contains
+    wherever those words stand in a row. Items or documents without words, or without an id, match
+    nothing; repeated rows give repeated pairs.
 
     The documents are read once for each ``ITEMS`` items; only that many travel to the tasks.
     """
@@ -138,16 +156,16 @@ def _find(documents: DataFrame, ids: list[int], texts: list[str], words: int, co
                 piece = batch.slice(at, 200)
                 lowered = pc.utf8_lower(piece["text"])
                 hashes, offsets = shingle_hashes(lowered, words)
-                pairs = set()
+                pairs = {(doc, index.widths[item], item) for doc, item in index.short_candidates(lowered)}
                 for item, start, end in index.candidates(hashes):
                     a, b = np.searchsorted(offsets, (start, min(end, len(hashes)) - 1), "right") - 1
-                    pairs.update((doc, item) for doc in range(a, b + 1))
-                own: dict[int, set[bytes]] = {}
+                    pairs.update((doc, words, item) for doc in range(a, b + 1))
+                own: dict[tuple[int, int], set[bytes]] = {}
                 rows = []
-                for doc, item in sorted(pairs):
-                    if doc not in own:
-                        own = {doc: shingles(lowered[doc].as_py(), words)}
-                    share = len(own[doc] & index.shingles[item]) / len(index.shingles[item])
+                for doc, width, item in sorted(pairs):
+                    if (doc, width) not in own:
+                        own = {(doc, width): shingles(lowered[doc].as_py(), width)}
+                    share = len(own[doc, width] & index.shingles[item]) / len(index.shingles[item])
                     if share >= containment:
                         rows.append((piece["doc_id"][doc].as_py(), ids[item], share))
                 if rows:

@@ -118,6 +118,14 @@ def test_items_that_repeat_themselves_are_found(spark):
     assert {(i, i) for i, _ in items} <= found
 
 
+def test_items_shorter_than_a_shingle_are_found_in_long_documents(spark):
+    items = [(1, "Xylo"), (2, "xylo quartz"), (3, "one, xylo quartz"), (4, "one xylo quartz two"), (5, "quartz xylo"), (6, "xyl")]
+    texts = [(1, f"{words(300)} one Xylo quartz! two {words(300)}"), (2, "xylo"), (3, "a xylo b"), (4, "xyl o"), (5, "")]
+    docs, table = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    found = sorted(map(tuple, decontaminate.find_items(docs, table).collect()))
+    assert found == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (1, 4, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 6, 1.0)]
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
