@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.storage import store
 from bizlens.llm.texts import mix, text_bytes, word_hashes
 
 #: An agreement on any one counts; at a containment of 0.8 the chance that none agrees is 1 in a million.
@@ -131,7 +132,8 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, containme
     wherever those words stand in a row. Items or documents without words, or without an id, match
     nothing; repeated rows give repeated pairs.
 
-    The documents are read once for each ``ITEMS`` items; only that many travel to the tasks.
+    The documents are read once for each ``ITEMS`` items; only that many are held by Spark's driver
+    and travel to the tasks. With more items than that, each pass is stored before the next begins.
     """
     usable = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("bigint"), F.lower(F.col("text").cast("string")).alias("text")
@@ -144,6 +146,8 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, containme
     for n in range(passes):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toArrow()
         found = _find(rows, own["item_id"].to_pylist(), own["text"].to_pylist(), words, containment)
+        if passes > 1:
+            found = store(found, "found-items")
         out = found if out is None else out.union(found)
     return out
 

@@ -126,6 +126,17 @@ def test_items_shorter_than_a_shingle_are_found_in_long_documents(spark):
     assert found == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (1, 4, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 6, 1.0)]
 
 
+def test_items_of_many_passes_are_not_held_together(spark, docs, texts, monkeypatch):
+    own = texts[7].split()
+    items = [(i, " ".join(own[20 * i:20 * i + 20])) for i in range(9)]
+    table = spark.createDataFrame(items, "item_id bigint, text string")
+    wanted = sorted(map(tuple, decontaminate.find_items(docs, table).collect()))
+    monkeypatch.setattr(decontaminate, "ITEMS", 3)
+    found = decontaminate.find_items(docs, table)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()  # its function would hold the items
+    assert sorted(map(tuple, found.collect())) == wanted and len(wanted) == 17
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     path = tokenizer("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
