@@ -287,7 +287,9 @@ def repeated_spans(documents: DataFrame, length: int = 200, meeting: int = MEETI
     return shared.join(repeats, ["anchor", "content"]).groupBy("document").agg(F.collect_set(span).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, length: int = 200, carry: Sequence[str] = (), as_text: bool = False
+) -> DataFrame:
     """Each document without the bytes of any ``length``-byte string that also starts elsewhere.
 
     Strings are compared as UTF-8 bytes over all ``documents`` (``doc_id``, ``text``), within one
@@ -295,6 +297,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str]
     bytes), ``n_bytes``, ``n_removed``, ``n_spans``, the number of removed stretches, and
     ``carried``, a struct of the columns named in ``carry``. A NULL text is empty. Rows that repeat
     another, id and all, are copies like any other.
+
+    With ``as_text``, ``kept`` is a string, without what a cut leaves of a character of several bytes.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,9 +313,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str]
                     else:
                         merged.append([a, b])
                 edges = [0, *(x for m in merged for x in m), len(data)]
-                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((kept, len(data), len(data) - len(kept), len(merged)))
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
+                pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                size = sum(map(len, pieces))
+                kept = "".join(p.decode(errors="ignore") for p in pieces) if as_text else b"".join(pieces)
+                rows.append((kept, len(data), len(data) - size, len(merged)))
+            kinds = (pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["carried"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                 ["doc_id", "carried", "kept", "n_bytes", "n_removed", "n_spans"],
@@ -323,6 +329,6 @@ def remove_repeats(documents: DataFrame, length: int = 200, carry: Sequence[str]
     )
     spans = repeated_spans(rows.select("document", "text"), length)
     schema = rows.select("doc_id", "carried").schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+    for name, kind in (("kept", "string" if as_text else "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
         schema = schema.add(name, kind)
     return rows.join(spans, "document", "left").select("doc_id", "text", "spans", "carried").mapInArrow(cut, schema)

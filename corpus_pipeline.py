@@ -60,9 +60,8 @@ def without_repeated_text(spark: SparkSession, documents: DataFrame, data_dir: s
     A cut can split a character of several bytes; what is left of it goes too.
     """
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
-    left = suffix_dedup.remove_repeats(documents, length=200, carry=others)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    kept = left.withColumn("text", text).where(F.col("text") != "").select("text", "doc_id", *(f"carried.`{c}`" for c in others))
+    left = suffix_dedup.remove_repeats(documents, length=200, carry=others, as_text=True)
+    kept = left.where(F.col("kept") != "").select(F.col("kept").alias("text"), "doc_id", *(f"carried.`{c}`" for c in others))
     if "n_chars" in others:
         kept = kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return kept.select(documents.columns)

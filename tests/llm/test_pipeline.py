@@ -99,3 +99,13 @@ def test_documents_stay_where_no_label_names_a_language(spark, label):
     path = folder(spark, documents, [])
     left = corpus_pipeline.known_language(spark, spark.read.parquet(f"{path}/documents.parquet"), path)
     assert ids([(r.doc_id, r.text) for r in left.collect()]) == [1, 2]
+
+
+def test_only_characters_split_by_a_cut_go(spark):
+    # The replacement characters are made up for the test, and so are the letters around the repeated
+    # words: д and ô end in the same byte, ж and е start with the same one. A cut splits all four.
+    repeated, start, other = words(60), f"\ufffd {words(9)}", words(9)
+    texts = {1: f"{words(9)} \ufffd {words(9)}", 2: f"{start}д{repeated}ж", 3: f"{other}ô{repeated}е\ufffd"}
+    path = folder(spark, [(i, t, "a") for i, t in texts.items()], [])
+    left = corpus_pipeline.without_repeated_text(spark, spark.read.parquet(f"{path}/documents.parquet"), path)
+    assert {r.doc_id: r.text for r in left.collect()} == {1: texts[1], 2: start, 3: f"{other}\ufffd"}
