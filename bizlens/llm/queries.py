@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import (
-    decontaminate, language, packing, quality, simhash, suffix_dedup, token_counts, token_files, topk,
+    decontaminate, language, packing, quality, secret_scan, simhash, suffix_dedup, token_counts, token_files,
+    topk, whitening,
 )
 from bizlens.llm.storage import shared_folder
 
@@ -92,3 +93,27 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 200 that also start elsewhere."""
     left = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight most varied components of all embeddings, each with variance one."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), whitening.quantise(F.col("embedding"), 1024, 100_000).alias("vector")
+    )
+    found = whitening.whiten(vectors, components=8)
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, and all spans with those the models add."""
+    documents = _table(spark, data_dir, "documents")
+    ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(documents))
+    found = secret_scan.find_secrets(documents, ratios)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.FORMS),
+        F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"),
+    )
