@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import (
-    decontaminate, language, packing, quality, secret_scan, simhash, suffix_dedup, token_counts, token_files,
-    topk, whitening,
+    decontaminate, language, packing, quality, secret_scan, simhash, spelling, suffix_dedup, token_counts,
+    token_files, topk, whitening,
 )
 from bizlens.llm.storage import shared_folder
 
@@ -117,3 +117,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their likely right forms; one run in 97 first loses a character."""
+    words = spelling.count_words(_table(spark, data_dir, "documents"), shortest=5, fewest=3, drop_every=97)
+    return spelling.group_variants(words, times=2)
