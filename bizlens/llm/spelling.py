@@ -29,51 +29,51 @@ GROUP = 20_000
 #: Distinct words that a task counts before it passes their counts on.
 COUNTED = 200_000
 
-_RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")  # UTF-8 of a-z and U+00C0 to U+00FF
+_RUN = re.compile(rb"(?:[a-z]++|\xc3[\x80-\xbf])+")  # UTF-8 of a-z and U+00C0 to U+00FF
 
 
-def words_of(text: str | None) -> Counter:
-    """Runs of Latin letters (A-Z, a-z, U+00C0 to U+00FF) and their counts, only A-Z in lower case."""
-    return Counter(_RUN.findall((text or "").encode("utf-8", "surrogatepass").lower()))
-
-
-def misspelt(word: str, document: int | None, every: int) -> str:
-    """``word``, or one of its characters less in one of ``every`` cases, chosen by document and word."""
-    h = zlib.crc32(f"{'' if document is None else document}:{word}".encode())
-    at = h % len(word)
-    return word if h % every else word[:at] + word[at + 1:]
+def shortened(word: bytes, h: int) -> bytes:
+    """``word`` without its character number ``h`` modulo its length."""
+    letters = word.decode()
+    at = h % len(letters)
+    return (letters[:at] + letters[at + 1:]).encode()
 
 
 def count_words(documents: DataFrame, shortest: int = 5, fewest: int = 3, drop_every: int = 0) -> DataFrame:
     """``word`` and ``n`` of all words with at least ``shortest`` characters and ``fewest`` occurrences.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored, a NULL text has no words and
-    repeated rows all count. ``drop_every`` leaves one character out of one in so many words, which
-    gives a corpus spelling errors with known corrections; 0 takes texts as they are.
+    repeated rows all count. A word is a run of Latin letters (A-Z, a-z, U+00C0 to U+00FF) with only
+    A-Z in lower case.
+
+    ``drop_every`` leaves one character out of one in so many words of a document, chosen by the
+    CRC-32 of its id and the word. This gives a corpus spelling errors with known corrections; 0
+    takes texts as they are.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
 
         def counted() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())}, schema)
+            words = pa.array(counts, pa.binary()).cast(pa.string())
+            batch = pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
             counts.clear()
-            return batch
+            return batch.filter(pa.compute.greater_equal(pa.compute.utf8_length(words), shortest))
 
         for batch in batches:
             for document, text in zip(batch.column(0), batch.column(1)):
-                document = document.as_py()
-                for word, n in words_of(text.as_py()).items():
-                    word = word.decode()
-                    if drop_every:
-                        word = misspelt(word, document, drop_every)
-                    if len(word) >= shortest:
-                        counts[word] += n
+                words = Counter(_RUN.findall((text.as_py() or "").encode().lower()))  # bytes: only A-Z change
+                if drop_every:
+                    start = zlib.crc32(f"{'' if document.as_py() is None else document.as_py()}:".encode())
+                    for word, n in words.items():
+                        h = zlib.crc32(word, start)
+                        counts[word if h % drop_every else shortened(word, h)] += n
+                else:
+                    counts.update(words)
                 if len(counts) >= COUNTED:
                     yield counted()
         yield counted()
 
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
     words = documents.select("doc_id", "text").mapInArrow(run, "word string, n bigint")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
