@@ -1,6 +1,6 @@
 """Reusable relational building blocks for the domain analyses."""
 
-from bizlens.operators.joins import broadcast_if_small
+from bizlens.operators.joins import broadcast_if_small, drop_unmatched_if_small
 from bizlens.operators.metrics import (
     approx_percentiles,
     distinct_share,
@@ -28,6 +28,7 @@ __all__ = [
     "broadcast_if_small",
     "daily_balances",
     "distinct_share",
+    "drop_unmatched_if_small",
     "explode_drifting_dates",
     "exact_percentiles",
     "month_starts",

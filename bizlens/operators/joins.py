@@ -31,3 +31,17 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
+
+
+def drop_unmatched_if_small(
+    df: DataFrame, keys: DataFrame, on: str, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of ``df`` whose ``on`` appears in ``keys``, if ``keys`` is small enough to broadcast.
+
+    Otherwise ``df`` unchanged. For rows that meet ``keys`` in a later join anyway: dropping the
+    others early saves work, but must not cost a shuffle of its own.
+    """
+    size = estimated_bytes(keys)
+    if size is None or size > max_bytes:
+        return df
+    return df.join(F.broadcast(keys.select(on)), on, "left_semi")

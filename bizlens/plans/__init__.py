@@ -13,10 +13,12 @@ from importlib import resources
 # Modules that hold the jobs of each query-name prefix, searched in order.
 DOMAIN_MODULES = {
     "loyalty": "bizlens.plans.loyalty",
-    "delivery": "bizlens.plans.delivery",
+    "delivery": ("bizlens.plans.delivery", "bizlens.streaming.live"),
     "table": ("bizlens.plans.tables", "bizlens.plans.delivery"),
-    "subs": "bizlens.plans.subscriptions",
-    "bank": ("bizlens.plans.bank", "bizlens.streaming.ledger"),
+    "subs": ("bizlens.plans.subscriptions", "bizlens.plans.retention"),
+    "bank": (
+        "bizlens.plans.bank", "bizlens.plans.bank_planning", "bizlens.streaming.ledger", "bizlens.streaming.live",
+    ),
     "retail": "bizlens.plans.retail",
 }
 

@@ -482,11 +482,11 @@ def ledger_clean(txns: DataFrame, path: str) -> DataFrame:
     return clean
 
 
-def node_storage(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    """Storage that each node must provide at every month end, by the balances of its customers.
+def customer_storage(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Storage that each customer's positive balance takes at every month end, and on which node.
 
     An assignment counts from its start until it ends or the customer's next one starts, so each
-    month end of a customer meets at most one. Customers without one form a row of their own.
+    month end of a customer meets at most one. Without one, region and node are NULL.
     """
     w = Window.partitionBy("customer_id").orderBy("start_date")
     stays = nodes.distinct().select(
@@ -506,14 +506,31 @@ def node_storage(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataF
             & month_end.between(F.col("start_date"), F.col("_last_day")),
             "left",
         )
-        .groupBy("_month", "region_id", "node_id")
+        .select(
+            "customer_id",
+            F.col("_month").alias("month"),
+            "region_id",
+            "node_id",
+            F.greatest("balance", F.lit(0)).alias("storage"),
+        )
+    )
+
+
+def node_storage(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Storage that each node must provide at every month end, by the balances of its customers.
+
+    Customers without a node form a row of their own.
+    """
+    return (
+        customer_storage(txns, nodes)
+        .groupBy("month", "region_id", "node_id")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.sum(F.greatest("balance", F.lit(0))).cast("bigint").alias("storage"),
+            F.sum("storage").cast("bigint").alias("storage"),
         )
         .join(broadcast_if_small(regions), "region_id", "left")
         .select(
-            year_month(F.col("_month")).alias("year_month"),
+            year_month(F.col("month")).alias("year_month"),
             "region_id", "region_name", "node_id", "customers", "storage",
         )
     )

@@ -125,13 +125,13 @@ def delivered_orders(runner_orders: DataFrame) -> DataFrame:
     return runner_orders.filter(is_missing(F.col("cancellation"))).select("order_id").distinct()
 
 
-def clean_runs(runner_orders: DataFrame) -> DataFrame:
-    """Runner rows once each, placeholders to NULL, units stripped, typed measures.
+def typed_runs(runner_orders: DataFrame) -> DataFrame:
+    """Runner rows with placeholders as NULL, units stripped and typed measures.
 
     ``distance`` is in km and ``duration`` in whole minutes; each column's cleaning looks only
     at that column.
     """
-    return runner_orders.distinct().select(
+    return runner_orders.select(
         "order_id",
         "runner_id",
         timestamp_from_text(F.col("pickup_time")).alias("pickup_time"),
@@ -143,6 +143,11 @@ def clean_runs(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def clean_runs(runner_orders: DataFrame) -> DataFrame:
+    """Runner rows once each, cleaned and typed."""
+    return typed_runs(runner_orders.distinct())
+
+
 def _runs_exact(runner_orders: DataFrame) -> DataFrame:
     """Cleaned runs with distance kept as an exact decimal and a delivered flag.
 

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import date_lit
-from bizlens.operators import broadcast_if_small, output_root, write_table
+from bizlens.operators import broadcast_if_small, drop_unmatched_if_small, output_root, write_table
 from bizlens.sources import read_table
 
 POINTS_RATE = 10
 BONUS_MULTIPLIER = 2
 BONUS_PRODUCTS = ("sushi",)
 PROMO_DAYS = 7
+PERIOD_DAYS = 30
 PROMO_CUTOFF = dt.date(2021, 1, 31)
 
 
@@ -51,8 +52,9 @@ def _member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Data
     """Members' sales as one row per customer, day and product, with their number ``sold``.
 
     Sales are counted before they meet the join dates, so a busy customer brings few rows there.
+    Those of others than members are dropped before that if the register is small.
     """
-    daily = menu_sales(sales, menu).groupBy(
+    daily = menu_sales(drop_unmatched_if_small(sales, members, "customer_id"), menu).groupBy(
         "customer_id", "order_date", "product_name", "price"
     ).agg(F.count(F.lit(1)).alias("sold"))
     return daily.join(first_join_dates(members), "customer_id")
@@ -327,6 +329,49 @@ def customer_profile(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     )
 
 
+def program_effect(
+    sales: DataFrame, menu: DataFrame, members: DataFrame, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """Members' visits and spending in each 30 days before and after they joined.
+
+    Period 0 begins on the join date, period -1 ends the day before. A member counts in a period that
+    the sales data covers whole, also without any sale, so early and late joiners are compared over
+    equal spans. ``visits`` are distinct days with a sale, ``spend`` is at menu prices.
+
+    Members are counted per join date and sales per customer and day, before periods are formed.
+    """
+    data = sales.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    first, last = data.select("first").scalar(), data.select("last").scalar()
+    joined = first_join_dates(members)
+    lowest = F.ceil(F.datediff(first, "join_date") / days).cast("int")
+    highest = F.floor((F.datediff(last, "join_date") + 1) / days).cast("int") - 1
+    observed = (
+        joined.groupBy("join_date").agg(F.count(F.lit(1)).alias("members"))
+        .select("members", lowest.alias("lowest"), highest.alias("highest"))
+        .where(F.col("lowest") <= F.col("highest"))
+        .select("members", F.explode(F.sequence("lowest", "highest")).alias("period"))
+        .groupBy("period").agg(F.sum("members").alias("members"))
+    )
+    visits = (
+        drop_unmatched_if_small(sales, members, "customer_id")
+        .join(broadcast_if_small(menu.select("product_id", "price")), "product_id", "left")
+        .groupBy("customer_id", "order_date").agg(F.sum("price").alias("spend"))
+        .join(joined, "customer_id")
+        .withColumn("period", F.floor(F.datediff("order_date", "join_date") / days).cast("int"))
+        .where(F.col("period").between(lowest, highest))
+        .groupBy("period").agg(F.count(F.lit(1)).alias("visits"), F.sum("spend").alias("spend"))
+    )
+    total = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return observed.join(visits, "period", "left").select(
+        "period",
+        "members",
+        total("visits").alias("visits"),
+        total("spend").alias("spend"),
+        (total("visits") / F.col("members")).alias("visits_per_member"),
+        (total("spend") / F.col("members")).alias("spend_per_member"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -410,3 +455,7 @@ def loyalty_customer_profile(
     return write_table(
         customer_profile(*_tables(spark, data_dir), _members(spark, data_dir)), path
     )
+
+
+def loyalty_program_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_effect(*_tables(spark, data_dir), _members(spark, data_dir))

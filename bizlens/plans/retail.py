@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions import round_ratio, share_pct
-from bizlens.operators import approx_percentiles, exact_percentiles
+from bizlens.functions import month_start, round_ratio, share_pct, year_month
+from bizlens.operators import approx_percentiles, broadcast_if_small, exact_percentiles, output_root, write_table
 from bizlens.sources import read_table
 from bizlens.sources.tables import SCHEMAS
 
@@ -288,6 +288,42 @@ def product_affinity(sales: DataFrame) -> DataFrame:
     )
 
 
+def monthly_report(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, discounts and growth per month and product, and per month for all products together.
+
+    Rows for all products have no ``prod_id``. Lines are first reduced to one row per month, product
+    and transaction, from which both kinds of rows count transactions without a distinct count.
+    ``growth_pct`` compares revenue with the calendar month before, if that has a row.
+    """
+    sums = lambda: [F.sum(c).alias(c) for c in ("quantity", "revenue", "cents")]
+    pairs = sales.groupBy(month_start(F.col("start_txn_time")).alias("month"), "prod_id", "txn_id").agg(
+        F.bool_or("member").alias("member"),
+        F.sum("qty").alias("quantity"),
+        F.sum(_revenue()).alias("revenue"),
+        F.sum(_discount_cents()).alias("cents"),
+    )
+    txns = [F.count(F.lit(1)).alias("txns"), F.count_if("member").alias("member_txns")]
+    per_product = pairs.groupBy("month", "prod_id").agg(*txns, *sums())
+    whole = pairs.groupBy("month", "txn_id").agg(F.bool_or("member").alias("member"), *sums())
+    overall = whole.groupBy("month").agg(*txns, *sums()).withColumn("prod_id", F.lit(None).cast("string"))
+    by_month = Window.partitionBy("prod_id").orderBy("month")
+    before = F.when(
+        F.add_months(F.lag("month").over(by_month), 1) == F.col("month"), F.nullif(F.lag("revenue").over(by_month), F.lit(0))
+    )
+    names = products.select(F.col("product_id").alias("prod_id"), "product_name")
+    return (
+        per_product.unionByName(overall).withColumn("before", before)
+        .join(broadcast_if_small(names), "prod_id", "left")
+        .select(
+            year_month(F.col("month")).alias("year_month"),
+            "prod_id", "product_name", "txns", "member_txns", "quantity", "revenue",
+            (F.col("cents") / F.lit(100.0)).alias("discount"),
+            ((F.col("revenue") * 100 - F.col("cents")) / F.lit(100.0)).alias("net_revenue"),
+            (F.lit(100.0) * (F.col("revenue") - F.col("before")) / F.col("before")).alias("growth_pct"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
@@ -378,3 +414,11 @@ def retail_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_affinity(_sales(spark, data_dir))
+
+
+def retail_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly report over the earlier copy and return it."""
+    products = read_table(spark, data_dir, "product_details")
+    return write_table(
+        monthly_report(_sales(spark, data_dir), products), f"{output_root(spark, out_dir)}/retail_monthly_report"
+    )

@@ -46,16 +46,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_ledger_stream(
-    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+def read_table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The ``customer_transactions`` table of ``data_dir`` as a stream of new files.
+    """Raw table ``name`` of ``data_dir`` as a stream of new files.
 
     A table stored as a folder is streamed from that folder; a table stored as one file is
     streamed from ``data_dir`` with a file-name filter.
     """
-    path = table_path(data_dir, "customer_transactions")
-    reader = spark.readStream.schema(SCHEMAS["customer_transactions"])
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
@@ -63,6 +63,13 @@ def read_ledger_stream(
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir)
 
 
+def read_ledger_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The ledger as a stream of new files."""
+    return read_table_stream(spark, data_dir, "customer_transactions", max_files_per_trigger)
+
+
 def balance_aggregates(ledger: DataFrame) -> DataFrame:
     """Running balance, row count and latest date per customer over counted rows."""
     return counted_ledger(ledger).groupBy("customer_id").agg(
@@ -196,8 +203,9 @@ def run_change_stream(
     query.awaitTermination()
 
 
-def _locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | None):
-    # One checkpoint per input and output location: it remembers which files that table has seen.
+def table_locations(spark: SparkSession, name: str, data_dir: str, out_dir: str | None):
+    """A stream's published table and its checkpoint, one per input and output location: the
+    checkpoint remembers which files that table has seen."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     table = f"{output_root(spark, out_dir)}/{name}-{tag}"
     checkpoint = f"{shared_dir(spark)}/bizlens-streams/{name}-{hashlib.sha1(table.encode()).hexdigest()[:12]}"
@@ -250,7 +258,7 @@ def bank_balance_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every customer's current balance up to date from the ledger stream."""
-    table, checkpoint = _locations(spark, "bank_balance_stream", data_dir, out_dir)
+    table, checkpoint = table_locations(spark, "bank_balance_stream", data_dir, out_dir)
     return balance_stream(spark, data_dir, table, checkpoint)
 
 
@@ -258,5 +266,5 @@ def bank_monthly_net_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the per-customer monthly net table incrementally from the ledger stream."""
-    table, checkpoint = _locations(spark, "bank_monthly_net_stream", data_dir, out_dir)
+    table, checkpoint = table_locations(spark, "bank_monthly_net_stream", data_dir, out_dir)
     return monthly_net_stream(spark, data_dir, table, checkpoint)

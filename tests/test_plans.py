@@ -10,7 +10,8 @@ import pytest
 from tests.conftest import data_root
 
 MODULES = ("bizlens.plans.bank", "bizlens.plans.loyalty", "bizlens.plans.delivery",
-           "bizlens.plans.subscriptions", "bizlens.plans.retail", "bizlens.plans.tables")
+           "bizlens.plans.subscriptions", "bizlens.plans.retail", "bizlens.plans.tables",
+           "bizlens.plans.retention", "bizlens.plans.bank_planning")
 PREFIXES = ("bank_", "loyalty_", "delivery_", "subs_", "retail_", "table_")
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF")
