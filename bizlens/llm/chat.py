@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.arrays import running_total
+
 END = "</turn>\n"
 NEXT = "<turn/>"
 #: What a text must not contain as such, and how it is written instead.
@@ -33,14 +35,17 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _merge(blocks: Column, turn: Column) -> Column:
-    """Add a turn to the last block if its role is the same, else as a new block."""
-    last = F.try_element_at(blocks, F.lit(-1))
-    longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-    new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-    return F.when(
-        last["role"] == turn["role"], F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))
-    ).otherwise(F.concat(blocks, F.array(new)))
+def _blocks(turns: Column) -> Column:
+    """Runs of turns of the same role, as an array of ``role`` and ``texts``."""
+    role = lambda i: F.get(turns, i)["role"]
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(turns) - 1), lambda i: (i == 0) | (role(i) != role(F.greatest(i - 1, F.lit(0))))
+    )
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(turns)))
+    return F.zip_with(
+        starts, ends,
+        lambda start, end: F.struct(role(start).alias("role"), F.slice(turns, start + 1, end - start)["text"].alias("texts")),
+    )
 
 
 def _pieces(block: Column, loss_role: str) -> Column:
@@ -62,38 +67,28 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn``, ties
     by role, then text, and a NULL turn comes first; repeated rows are turns of their own. A NULL
-    role or text counts as empty; rows without a ``conv_id`` form one conversation. ``loss_spans``
-    lists the code-point ranges (``start`` from 1, ``chars``) of the texts of ``loss_role``.
+    role or text counts as empty; each row without a ``conv_id`` is a conversation of its own.
+    ``loss_spans`` lists the code-point ranges (``start`` from 1, ``chars``) of the texts of
+    ``loss_role``.
     """
     turn = F.struct(
         F.col("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    blocks = F.aggregate(
-        "turns", F.array().cast("array<struct<role:string,texts:array<string>>>"), _merge
-    )
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<start:int,chars:int>>").alias("spans")),
-        lambda done, p: F.struct(
-            (done["at"] + F.length(p["text"])).alias("at"),
-            F.when(
-                p["loss"],
-                F.concat(
-                    done["spans"],
-                    F.array(F.struct(done["at"].alias("start"), F.length(p["text"]).alias("chars"))),
-                ),
-            ).otherwise(done["spans"]).alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
+    known = F.col("conv_id").isNotNull()
+    conversations = turns.where(known).groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    alone = turns.where(~known).select("conv_id", F.array(turn).alias("turns"))
+    pieces = F.flatten(F.transform("blocks", lambda b: _pieces(b, loss_role)))
+    ends = running_total(F.transform("pieces", lambda p: F.length(p["text"])))
+    spans = F.zip_with("pieces", ends, lambda p, end: F.when(p["loss"], F.struct(
+        (end - F.length(p["text"]) + 1).cast("int").alias("start"), F.length(p["text"]).alias("chars")
+    )))
     return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", blocks.alias("blocks"))
-        .select("conv_id", F.flatten(F.transform("blocks", lambda b: _pieces(b, loss_role))).alias("pieces"))
-        .select("conv_id", F.array_join("pieces.text", "").alias("formatted"), spans.alias("loss_spans"))
+        conversations.union(alone)
+        .select("conv_id", _blocks(F.col("turns")).alias("blocks"))
+        .select("conv_id", pieces.alias("pieces"))
+        .select("conv_id", F.array_join("pieces.text", "").alias("formatted"), F.array_compact(spans).alias("loss_spans"))
     )
 
 

@@ -95,8 +95,8 @@ def proportions(likelihoods: np.ndarray, counts: np.ndarray, steps: int = 30) ->
 
 def language_mixture(
     likelihoods: np.ndarray, counts: np.ndarray, penalty: float = PENALTY
-) -> tuple[list[int], np.ndarray]:
-    """The languages of one text, most of it first, and the proportions over all languages."""
+) -> tuple[list[int], np.ndarray, float]:
+    """The languages of one text, most of it first, the proportions over all, and the log-likelihood."""
     single = counts @ np.log(likelihoods)
     chosen, reached = [int(single.argmax())], float(single.max())
     share, best = proportions(likelihoods, counts)
@@ -109,39 +109,43 @@ def language_mixture(
                 if likely - reached <= need:
                     break
                 chosen, reached = [wider[i] for i in np.argsort(-own, kind="stable")], likely
-    return chosen, share
+    return chosen, share, reached
 
 
 def identify_languages(documents: DataFrame, languages: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``languages`` of each whole text.
+    """``doc_id``, ``lang_pred``, ``score``, ``languages`` and ``evidence`` of each whole text.
 
     ``languages`` lists the selected set, most of the text first; ``lang_pred`` is its first, and
-    ``score`` that language's proportion of the text. A NULL text, one without any letter, or a
-    model without languages gives ``und`` with score 0 and no languages.
+    ``score`` that language's proportion of the text. ``evidence`` is the log-likelihood of the text in
+    these languages less that of trigrams drawn at random: well below 0, the text is in none of them.
+    A NULL text, one without any letter, or a model without languages gives ``und`` with score and
+    evidence 0 and no languages.
     """
     names, table = languages
     table = np.ascontiguousarray(np.exp(table.T))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            preds, scores, sets = [], [], []
+            preds, scores, sets, evidence = [], [], [], []
             for at in range(0, len(batch), 500):
                 texts = batch["text"][at:at + 500].fill_null("")
                 buckets, offsets = trigrams(texts)
                 letters = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
                 for i, has_letter in enumerate(letters):
-                    chosen, share = [], None
+                    chosen, share, better = [], None, 0.0
                     if has_letter and names:
                         own, counts = np.unique(buckets[offsets[i]:offsets[i + 1]], return_counts=True)
-                        chosen, share = language_mixture(table[own], counts)
+                        chosen, share, reached = language_mixture(table[own], counts)
+                        better = reached + float(counts.sum() * np.log(BUCKETS))
                     preds.append(names[chosen[0]] if chosen else UNKNOWN)
                     scores.append(min(1.0, float(share[chosen[0]])) if chosen else 0.0)
                     sets.append([names[c] for c in chosen])
+                    evidence.append(better)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(preds, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(sets, pa.list_(pa.string()))],
-                ["doc_id", "lang_pred", "score", "languages"],
+                 pa.array(sets, pa.list_(pa.string())), pa.array(evidence, pa.float64())],
+                ["doc_id", "lang_pred", "score", "languages", "evidence"],
             )
 
     rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double, languages array<string>")
+    return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double, languages array<string>, evidence double")

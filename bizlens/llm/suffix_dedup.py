@@ -252,6 +252,14 @@ def repeated_spans(documents: DataFrame, length: int = 200, meeting: int = MEETI
         ),
         "contents",
     )
+    # A row that repeats another has the same runs; its text is needed once
+    repeated = store(
+        shared.groupBy("document", "start").count().where("count > 1").select("document").distinct(), "repeated"
+    )
+    texts = documents
+    if not repeated.isEmpty():
+        once = documents.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+        texts = documents.join(repeated, "document", "left_anti").unionByName(once)
     crowded = store(
         contents.groupBy("anchor").agg(F.sum(F.col("at.windows") + length - 1).alias("bytes"))
         .where(F.col("bytes") > meeting).select("anchor"),
@@ -267,7 +275,7 @@ def repeated_spans(documents: DataFrame, length: int = 200, meeting: int = MEETI
             F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.windows")).alias("runs")
         )
         return (
-            documents.join(listed, "document").select(F.col("text").cast("binary").alias("bytes"), "runs")
+            texts.join(listed, "document").select(F.col("text").cast("binary").alias("bytes"), "runs")
             .select(F.explode(F.transform("runs", piece)).alias("p")).select("p.*")
         )
 
@@ -276,9 +284,9 @@ def repeated_spans(documents: DataFrame, length: int = 200, meeting: int = MEETI
     else:
         windows = store(_by_window(pieces(contents.join(crowded, "anchor", "left_semi")), length), "windows")
         equal = windows.groupBy("bytes").agg(F.sum("copies").alias("copies"))
-        equal = equal.select(F.xxhash64("bytes").alias("anchor"), F.xxhash64("bytes", F.lit(1)).alias("content"), "copies", "bytes")
+        equal = equal.select(F.xxhash64("bytes").alias("anchor"), F.xxhash64(F.lit(1), "bytes").alias("content"), "copies", "bytes")
         found = searched(equal).select(F.col("anchor").alias("key"), F.col("content").alias("check"))
-        keyed = windows.select("anchor", "content", "at", F.xxhash64("bytes").alias("key"), F.xxhash64("bytes", F.lit(1)).alias("check"))
+        keyed = windows.select("anchor", "content", "at", F.xxhash64("bytes").alias("key"), F.xxhash64(F.lit(1), "bytes").alias("check"))
         at = F.col("at").cast("bigint")
         repeats = searched(pieces(contents.join(crowded, "anchor", "left_anti"))).union(
             keyed.join(found, ["key", "check"]).select("anchor", "content", at.alias("first"), at.alias("last"))

@@ -92,7 +92,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, slic
     Both tables have ``id`` (bigint) and ``vector`` (array of bigint); rows with a NULL in either
     take no part. Products must fit a bigint. Missing components of shorter vectors count as zero.
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``; equal scores rank by smaller id.
-    A query with fewer than ``k`` other vectors gets them all.
+    A query with fewer than ``k`` other vectors gets them all. Repeated rows count once; an id with
+    several vectors is listed with each of them, and asks with each if it is a query.
 
     Equal vectors are scored once. Of each such group only the ``k`` + 1 smallest ids can be
     answers, which also holds for a group with most of the rows.
@@ -100,7 +101,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, slic
     ranked = Window.partitionBy("key", "vector").orderBy("id")
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull()
     members = (
-        vectors.where(usable).select("id", "vector", F.xxhash64("vector").alias("key"))
+        vectors.where(usable).select("id", "vector", F.xxhash64("vector").alias("key")).distinct()
         .withColumn("n", F.row_number().over(ranked)).where(F.col("n") <= k + 1)
     )
     distinct = store(

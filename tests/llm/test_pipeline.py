@@ -109,3 +109,25 @@ def test_only_characters_split_by_a_cut_go(spark):
     path = folder(spark, [(i, t, "a") for i, t in texts.items()], [])
     left = corpus_pipeline.without_repeated_text(spark, spark.read.parquet(f"{path}/documents.parquet"), path)
     assert {r.doc_id: r.text for r in left.collect()} == {1: texts[1], 2: start, 3: f"{other}\ufffd"}
+
+
+def test_texts_in_untaught_languages_go(spark):
+    # Made up like the rest: labelled texts of two languages, and sentences of others.
+    german = ["der Hund und die Katze sind nicht in der Stadt", "wir haben das Haus und den Garten gesehen"]
+    english = ["the dog and the cat are not in the town", "we have seen the house and the garden"]
+    labelled = [(i, " ".join(RNG.choices(texts, k=600)), lang) for lang, texts in (("de", german), ("en", english)) for i in range(20)]
+    asked = [(101, "Собака и кошка не живут в этом городе", None), (102, "猫和狗不在城里，也不在花园里面", None), (103, "ok", None),
+             (104, "the cat and the garden", None), (105, "die Katze und der Garten", None)]
+    path = folder(spark, labelled + asked, [])
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    stay = lambda **kwargs: {r.doc_id for r in corpus_pipeline.known_language(spark, docs, path, **kwargs).collect()} - set(range(20))
+    assert stay() == {103, 104, 105}
+    assert stay(languages=["en"]) - {103} == {104} and stay(languages=[]) == set()
+
+
+def test_short_items_count_where_they_are_most_of_a_document(spark):
+    documents = [(1, "Yes.", "a"), (2, f"yes {words(30)}", "a"), (3, "New York City!", "a"), (4, "in New York City today", "a"),
+                 (5, "near new york city today now", "a"), (6, words(30), "a"), (7, None, "a"), (8, "yes no", "a")]
+    path = folder(spark, documents, [(1, "yes"), (2, "New York City"), (3, None), (4, ""), (None, "no")])
+    left = corpus_pipeline.without_benchmark_items(spark, spark.read.parquet(f"{path}/documents.parquet"), path)
+    assert ids([(r.doc_id,) for r in left.collect()]) == [2, 5, 6, 7, 8]

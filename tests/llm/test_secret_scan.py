@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from bizlens.llm import secret_scan
+from bizlens.llm import arrays, secret_scan
 
 RNG = random.Random(11)
 DOCS = "doc_id bigint, text string, spans string"  # a name that clashes with an output
@@ -45,10 +45,10 @@ def test_a_text_full_of_secrets(spark):
     assert scan(spark, [text]) == [known_spans(text)]
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, secret_scan.BLOCK, secret_scan.BLOCK + 1, 5 * secret_scan.BLOCK + 3])
+@pytest.mark.parametrize("n", [0, 1, 2, arrays.BLOCK, arrays.BLOCK + 1, 5 * arrays.BLOCK + 3])
 def test_running_total(spark, n):
     values = [RNG.randint(-5, 9) for _ in range(n)]
-    row = spark.createDataFrame([(values,)], "v array<int>").select(secret_scan.running_total(F.col("v"))).first()
+    row = spark.createDataFrame([(values,)], "v array<int>").select(arrays.running_total(F.col("v"))).first()
     assert row[0] == list(accumulate(values))
 
 
