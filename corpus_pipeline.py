@@ -8,6 +8,7 @@ but the last return documents with the columns they came with; the last returns
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 from bizlens.llm import decontaminate, language, packing, simhash, suffix_dedup
 from bizlens.llm.storage import store
 
+#: Evidence for the taught languages under which a text is in none of them: odds of 1 to 70 billion.
+UNEXPLAINED = -25.0
+#: A word of a benchmark item: letters, digits and everything beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 
 def _keyed(documents: DataFrame) -> DataFrame:
     """Texts under a ``doc_id`` made from id and text, so that each row is judged by itself.
@@ -32,16 +38,24 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(keys, own == keys["rejected_key"], "left_anti")
 
 
-def known_language(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+def known_language(
+    spark: SparkSession, documents: DataFrame, data_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; blank ones and mere symbols go.
 
+    A text goes if random trigrams would explain it much better than all taught languages do. Very
+    short texts stay, and so do all where the labelled texts are too few to tell (below some ten
+    thousand words). ``languages`` names the main languages to keep, by default all of them.
     The label ``und`` counts as none. Where no label teaches a language, every text with a letter stays.
     """
-    languages = language.learn_languages(documents.where(F.col("lang") != language.UNKNOWN))
-    if not languages[0]:
+    taught = language.learn_languages(documents.where(F.col("lang") != language.UNKNOWN))
+    if not taught[0]:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(_keyed(documents), languages)
-    return _without(documents, found.where(F.col("lang_pred") == language.UNKNOWN))
+    found = language.identify_languages(_keyed(documents), taught)
+    foreign = (F.col("lang_pred") == language.UNKNOWN) | (F.col("evidence") < UNEXPLAINED)
+    if languages is not None:
+        foreign |= ~F.col("lang_pred").isin(*languages)
+    return _without(documents, found.where(foreign))
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -68,9 +82,25 @@ def without_repeated_text(spark: SparkSession, documents: DataFrame, data_dir: s
 
 
 def without_benchmark_items(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(documents, decontaminate.find_items(_keyed(documents), items, words=5, containment=0.8))
+    """Drop documents that contain a benchmark item.
+
+    An item of one to four words can be a common phrase, so it counts only where it makes up more than
+    half of a document's words.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").withColumn("words", F.regexp_count("text", F.lit(WORD)))
+    keyed = _keyed(documents)
+    found = [decontaminate.find_items(keyed, items.where(F.col("words") >= 5), words=5, containment=0.8)]
+    lengths = [r[0] for r in items.where(F.col("words").between(1, 4)).select("words").distinct().collect()]
+    if lengths:
+        brief = keyed.withColumn("words", F.regexp_count("text", F.lit(WORD))).where(F.col("words") < 2 * max(lengths))
+        brief = store(brief, "brief")
+        for n in lengths:
+            found.append(decontaminate.find_items(
+                brief.where(F.col("words") < 2 * n), items.where(F.col("words") == n), words=5, containment=0.8
+            ))
+    for pairs in found:
+        documents = _without(documents, pairs)
+    return documents
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
