@@ -245,7 +245,7 @@ def split_modifiers(orders: DataFrame) -> DataFrame:
 
 
 def _valid_literal(c: Column, target: str) -> Column:
-    t = F.trim(c)
+    t = F.trim(c, F.lit(" \t\n\r\f\v"))
     if target in ("bigint", "int"):
         return t.rlike(WHOLE_NUMBER_RE) & t.try_cast(target).isNotNull()
     if target == "decimal":

@@ -151,3 +151,8 @@ def test_materialised_copy_follows_its_source(spark):
         stored = tables.table_materialize(spark, f"{work}/{part}", out_dir=f"{work}/out")
         assert rows_of(stored) == rows_of(frame(spark, "runner_orders", rows))
         assert rows_of(read_current(spark, f"{work}/out/runner_orders_copy").select(stored.columns)) == rows_of(stored)
+
+
+def test_type_audit_ignores_white_space_around_values(spark):
+    rows = spark.createDataFrame([("\t12\n",), (" 12 ",), ("1 2",)], "v string")
+    assert [r[0] for r in rows.select(delivery._valid_literal(rows.v, "int")).collect()] == [True, True, False]
