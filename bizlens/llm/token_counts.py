@@ -3,6 +3,9 @@
 A word's best segmentation is the one whose pieces have the highest total log-probability. The
 distinct words are put in a trie, and the best score of each prefix is computed once for all words
 that share it, one trie level at a time. The token count at a word's last node is the word's count.
+Very long words, which share little with others, are walked by themselves.
+
+Vocabulary files with merge ranks hold no probabilities, so these are derived from the ranks.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Distinct words a worker remembers before it starts anew, and words put in one trie.
 REMEMBERED, TRIE_WORDS = 1_000_000, 100_000
+#: Characters from which on a word is walked by itself, and characters walked at a time.
+LONG_WORD, WALKED = 200, 100_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_START = "▁"
 
@@ -97,6 +102,40 @@ class UnigramCounter:
             alive, node = alive[~ended], node[~ended]
         return counts
 
+    def count_long(self, word: str) -> int:
+        """The same for a single word of any length, in time in proportion to it.
+
+        The pieces that end at each character are looked up for many characters at once.
+        """
+        letters = np.frombuffer((WORD_START + word).encode("utf-32-le"), np.uint32)
+        best, reach = [(0.0, 0)], self.longest  # score and tokens of the last prefixes
+        byte = float(self.byte_score)
+        for at in range(0, len(letters), WALKED):
+            own = letters[at:at + WALKED]
+            before = letters[max(0, at - reach + 1):at]
+            values = np.concatenate([np.zeros(reach - 1 - len(before), np.uint64), before + np.uint64(1), own + np.uint64(1)])
+            strings, power, found = np.zeros(len(own), np.uint64), np.ones(1, np.uint64), []
+            for size in range(1, reach + 1):
+                strings = strings + values[reach - size:reach - size + len(own)] * power
+                power = power * BASE
+                score = self._score(strings)
+                ends = np.flatnonzero((score > -np.inf) & (np.arange(at, at + len(own)) + 1 >= size))
+                found.append((ends, np.full(len(ends), size), score[ends]))
+            ends, sizes, scores = map(np.concatenate, zip(*found))
+            order = np.lexsort([sizes, ends])
+            pieces = list(zip(sizes[order].tolist(), scores[order].tolist()))
+            bounds = np.searchsorted(ends[order], np.arange(len(own) + 1)).tolist()
+            widths = (1 + (own >= 0x80) + (own >= 0x800) + (own >= 0x10000)).tolist()
+            for width, first, last in zip(widths, bounds, bounds[1:]):
+                top, tokens = -np.inf, 0
+                for size, score in pieces[first:last]:
+                    if best[-size][0] + score > top:
+                        top, tokens = best[-size][0] + score, best[-size][1] + 1
+                spelled = best[-1][0] + width * byte
+                best.append((spelled, best[-1][1] + width) if top < spelled else (top, tokens))
+            del best[:-reach]
+        return best[-1][1]
+
     def count_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words and tokens of each text."""
         if len(self.known) > REMEMBERED:
@@ -104,11 +143,11 @@ class UnigramCounter:
         words = pc.utf8_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         names = coded.dictionary.to_pylist()
-        new = sorted(w for w in names if w not in self.known)
+        new = sorted(w for w in names if len(w) < LONG_WORD and w not in self.known)
         for at in range(0, len(new), TRIE_WORDS):
             part = new[at:at + TRIE_WORDS]
             self.known.update(zip(part, self.count(part).tolist()))
-        table = np.array([self.known[w] for w in names], np.int64)
+        table = np.array([self.known[w] if len(w) < LONG_WORD else self.count_long(w) for w in names], np.int64)
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
         each = np.append(0, np.cumsum(table[coded.indices.to_numpy()]))
         filled = np.append(0, np.cumsum(table[coded.indices.to_numpy()] > 0))
