@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from bizlens.llm.components import connected_components
 from bizlens.llm.storage import store
 
 BITS = 64
+#: Shingles hashed at a time, so that a very long text needs little memory beyond its words.
+HASHED = 100_000
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -24,10 +27,13 @@ def simhash(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode().lower().split()  # bytes: both steps touch ASCII only
     if not words:
         return 0
-    runs = zip(*(words[i:] for i in range(shingle_words))) if len(words) >= shingle_words else [words]
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(r), 42) for r in runs], dtype="<u8")
-    ones = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
+    runs = zip(*(islice(words, i, None) for i in range(shingle_words))) if len(words) >= shingle_words else iter([words])
+    ones, n = np.zeros(BITS, np.int64), 0
+    while hashes := [xxhash.xxh64_intdigest(b" ".join(r), 42) for r in islice(runs, HASHED)]:
+        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8), bitorder="little")
+        ones += bits.reshape(-1, BITS).sum(0, dtype=np.int64)
+        n += len(hashes)
+    return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
