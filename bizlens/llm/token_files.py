@@ -8,6 +8,7 @@ its mask tells how far it counts. An index file beside it lists the part's docum
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from bizlens.llm.subword import encoder
 
 #: Sequences in each record batch but the last.
 BATCH = 256
+#: Texts encoded at a time.
+ENCODED = 1000
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -66,11 +69,16 @@ class TokenFileWriter:
             x.close()
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder or file as Spark names it (``s3a://`` is S3 too)."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class TokenFile:
     """Random access to the sequences and the running token stream of one file."""
 
     def __init__(self, uri: str):
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = _located(uri)
         local = isinstance(system, fs.LocalFileSystem)
         opened = [pa.memory_map(p) if local else system.open_input_file(p) for p in (path, f"{path}.index")]
         self.reader = pa.ipc.open_file(opened[0])
@@ -110,12 +118,14 @@ def write_token_files(
         end = np.array([end_id], encode.dtype).tobytes()
         for batch in batches:
             if out is None:
-                system, path = fs.FileSystem.from_uri(uri)
+                system, path = _located(uri)
                 system.create_dir(path.rpartition("/")[0], recursive=True)
                 out = TokenFileWriter(system, path, sequence_length, encode.dtype)
-            tokens = [t + end for t in encode.encode(batch["text"])]
-            out.add(batch["doc_id"], tokens)
-            total += sum(map(len, tokens)) // encode.dtype.itemsize
+            for at in range(0, len(batch), ENCODED):
+                piece = batch.slice(at, ENCODED)
+                tokens = [t + end for t in encode.encode(piece["text"])]
+                out.add(piece["doc_id"], tokens)
+                total += sum(map(len, tokens)) // encode.dtype.itemsize
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [uri], "n_tokens": [total]})
