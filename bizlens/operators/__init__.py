@@ -1,6 +1,6 @@
 """Reusable relational building blocks for the domain analyses."""
 
-from bizlens.operators.joins import broadcast_if_small, drop_unmatched_if_small
+from bizlens.operators.joins import broadcast_if_small, drop_unmatched_if_small, is_small
 from bizlens.operators.metrics import (
     approx_percentiles,
     distinct_share,
@@ -31,6 +31,7 @@ __all__ = [
     "drop_unmatched_if_small",
     "explode_drifting_dates",
     "exact_percentiles",
+    "is_small",
     "month_starts",
     "output_root",
     "period_growth",

@@ -20,6 +20,12 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return int(str(stats.sizeInBytes()))
 
 
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is known to take at most ``max_bytes``, by the optimiser's estimate."""
+    size = estimated_bytes(df)
+    return size is not None and size <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
 
@@ -27,10 +33,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     back to its own size threshold: a shuffled join, or a runtime broadcast if adaptive execution
     measures the table small after all.
     """
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def drop_unmatched_if_small(
@@ -41,7 +44,6 @@ def drop_unmatched_if_small(
     Otherwise ``df`` unchanged. For rows that meet ``keys`` in a later join anyway: dropping the
     others early saves work, but must not cost a shuffle of its own.
     """
-    size = estimated_bytes(keys)
-    if size is None or size > max_bytes:
+    if not is_small(keys, max_bytes):
         return df
     return df.join(F.broadcast(keys.select(on)), on, "left_semi")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import date_lit
-from bizlens.operators import broadcast_if_small, drop_unmatched_if_small, output_root, write_table
+from bizlens.operators import broadcast_if_small, drop_unmatched_if_small, is_small, output_root, write_table
 from bizlens.sources import read_table
 
 POINTS_RATE = 10
@@ -49,15 +49,19 @@ def first_join_dates(members: DataFrame) -> DataFrame:
 
 
 def _member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' sales as one row per customer, day and product, with their number ``sold``.
+    """Members' sales with their join date and the number ``sold`` that a row stands for.
 
-    Sales are counted before they meet the join dates, so a busy customer brings few rows there.
-    Those of others than members are dropped before that if the register is small.
+    A small register is broadcast, and each sale stays a row of its own. Against a larger one, sales
+    are first counted per customer, day and product, so a busy customer brings few rows to the join.
     """
-    daily = menu_sales(drop_unmatched_if_small(sales, members, "customer_id"), menu).groupBy(
-        "customer_id", "order_date", "product_name", "price"
-    ).agg(F.count(F.lit(1)).alias("sold"))
-    return daily.join(first_join_dates(members), "customer_id")
+    joined = first_join_dates(members)
+    if is_small(members):
+        each = menu_sales(sales, menu).join(F.broadcast(joined), "customer_id")
+        return each.withColumn("sold", F.lit(1).cast("bigint"))
+    daily = menu_sales(sales, menu).groupBy("customer_id", "order_date", "product_name", "price").agg(
+        F.count(F.lit(1)).alias("sold")
+    )
+    return daily.join(joined, "customer_id")
 
 
 def _points(price, bonus_products: Sequence[str], rate: int, multiplier: int, doubled=None):
@@ -68,8 +72,11 @@ def _points(price, bonus_products: Sequence[str], rate: int, multiplier: int, do
     return F.when(boosted, base * F.lit(multiplier)).otherwise(base)
 
 
-def _on_day(counted: DataFrame, day: Column) -> DataFrame:
+def _on_day(sales: DataFrame, day: Column) -> DataFrame:
     """Counted sales on each customer's day ``day``, an aggregate over the customer's rows."""
+    counted = sales.groupBy("customer_id", "order_date", "product_name", "price", "join_date").agg(
+        F.sum("sold").alias("sold")
+    )
     chosen = day.over(Window.partitionBy("customer_id"))
     return counted.withColumn("_day", chosen).filter(F.col("order_date") == F.col("_day"))
 
