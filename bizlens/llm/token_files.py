@@ -26,7 +26,7 @@ from bizlens.llm.subword import encoder
 #: Sequences in each record batch but the last.
 BATCH = 256
 #: Texts encoded at a time.
-ENCODED = 1000
+ENCODED = 4000
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
