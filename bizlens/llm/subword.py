@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,72 +29,89 @@ class SubwordEncoder:
     """Encodes texts as the tokenizer file would, without adding special tokens.
 
     Token boundaries always fall before a space that follows other text, so a text is the sequence
-    of its space-separated words, and each distinct word needs encoding only once. Plain words of
-    letters go straight to the file's model; all else takes its full pipeline. A tokenizer for
-    which that shortcut gives other ids on a few sample words goes without it.
+    of its space-separated words, and each distinct word needs encoding only once. The same holds for
+    single line breaks between words. Plain words of letters go straight to the file's model; all else
+    takes its full pipeline. A tokenizer for which these shortcuts give other ids on a few sample
+    words goes without them.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.kind = self.dtype.char
+        self.known: dict[str, bytes] = {}  # words after a space
+        self.openings: dict[str, bytes] = {}  # words at the start of a text or line
         self.letters = _byte_letters()
         normal = self.tokenizer.normalizer
         self.lowers = normal is not None and normal.normalize_str("A") == "a"
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a") if self.tokenizer.pre_tokenizer else [("?", 0)]
         self.lead = pieces[0][0][:-1]
         self.direct = True
-        for sample in ("word", "Wörter,", "Été", "niño!?", "UPPER", "a"):
-            self.direct = self.direct and self._word(sample) == self._full(" " + sample)
+        for sample in ("word", "Wörter,", "Été", "niño!?", "UPPER", "a", "line.\nNext", "Zeile\nÜber\n'7"):
+            for space in (" ", ""):
+                self.direct = self.direct and self._word(sample, space) == self._full(space + sample)
+        self._forget()
+
+    def _forget(self) -> None:
         self.known.clear()
+        self.openings.clear()
 
     def _full(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word that follows a space."""
+    def _word(self, word: str, space: str = " ") -> bytes:
+        """Ids of a word that follows ``space``, which is empty at the start of a line."""
         stem = word.rstrip(PUNCTUATION)
         plain = stem.lower() if self.lowers else stem
-        if not (self.direct and plain.isalpha() and "Σ" not in stem and unicodedata.is_normalized("NFC", stem)):
-            return self._full(" " + word)
-        if len(stem) < len(word):
-            return self._known(stem) + self._mark(word[len(stem):])
-        if not plain.isascii():
-            plain = plain.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(self.lead + plain)], self.dtype).tobytes()
+        if not self.direct:
+            return self._full(space + word)
+        if plain.isalpha() and (stem.isascii() or "Σ" not in stem and unicodedata.is_normalized("NFC", stem)):
+            if len(stem) < len(word):
+                return self._known(stem, space) + self._mark(word[len(stem):])
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(self.letters)
+            lead = self.lead if space else ""
+            return array(self.kind, [t.id for t in self.tokenizer.model.tokenize(lead + plain)]).tobytes()
+        lines = word.split("\n")
+        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
+            return self._mark("\n").join([self._known(lines[0], space), *(self._known(x, "") for x in lines[1:])])
+        return self._full(space + word)
 
     @lru_cache(maxsize=4096)
-    def _mark(self, punctuation: str) -> bytes:
-        return self._full(punctuation)
+    def _mark(self, mark: str) -> bytes:
+        """Ids of punctuation or a line break that follows a word."""
+        return self._full(mark)
 
-    def _known(self, word: str) -> bytes:
-        ids = self.known.get(word)
+    def _known(self, word: str, space: str = " ") -> bytes:
+        known = self.known if space else self.openings
+        ids = known.get(word)
         if ids is None:
-            ids = self.known[word] = self._word(word)
+            ids = known[word] = self._word(word, space)
         return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; none for a NULL."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) + len(self.openings) > REMEMBERED:
+            self._forget()
+        if not len(texts):
+            return []
         texts = texts.fill_null("")
-        words = pc.split_pattern(texts, " ")
+        words = pc.split_pattern(texts, " ")  # at least one word each, which can be empty
         coded = words.flatten().dictionary_encode()
-        known = self.known
-        names = coded.dictionary.to_pylist()
-        table = [known.get(w) for w in names]
-        table = [self._known(w) if ids is None else ids for w, ids in zip(names, table)]
-        codes, ends = coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+        names, known = coded.dictionary.to_pylist(), self.known
+        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        codes = coded.indices.to_numpy().copy()
+        opening = [self._known(names[c], "") for c in codes[starts[:-1]]]
+        codes[starts[:-1]] = np.arange(len(names), len(names) + len(texts))
+        table = pa.array([known.get(w) or self._known(w) for w in names] + opening, pa.large_binary())
+        _, offsets, ids = table.take(pa.array(codes)).buffers()
+        places = np.frombuffer(offsets, np.int64)[starts].tolist()
+        ids = memoryview(ids or b"")
         wide = pc.match_substring_regex(texts, WIDE_SPACE).to_pylist()
-        out = []
-        for i, is_wide in enumerate(wide):
-            if is_wide:
-                out.append(self._full(texts[i].as_py()))
-                continue
-            own = codes[ends[i]:ends[i + 1]].tolist()
-            first = self._full(names[own[0]]) if own else b""  # no space before it
-            out.append(first + b"".join(map(table.__getitem__, own[1:])))
-        return out
+        return [
+            self._full(texts[i].as_py()) if is_wide else ids[places[i]:places[i + 1]].tobytes()
+            for i, is_wide in enumerate(wide)
+        ]
 
 
 @lru_cache(maxsize=2)
