@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+import string
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -13,16 +15,15 @@ from tokenizers import Tokenizer
 
 #: Distinct words a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
-PUNCTUATION = ".,;:!?"
 #: White space after a space: the split at spaces would then cut a run of white space.
 WIDE_SPACE = r" [\s\v\p{Z}\x{85}]"
 
 
-def _byte_letters() -> dict[int, str]:
-    """How byte-level vocabularies write each byte: printable ones as they are, others from 256 up."""
+def _byte_letters() -> str:
+    """How byte-level vocabularies write bytes 0 to 255: printable ones as they are, others from 256 up."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
 
 
 class SubwordEncoder:
@@ -47,7 +48,7 @@ class SubwordEncoder:
         pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a") if self.tokenizer.pre_tokenizer else [("?", 0)]
         self.lead = pieces[0][0][:-1]
         self.direct = True
-        for sample in ("word", "Wörter,", "Été", "niño!?", "UPPER", "a", "line.\nNext", "Zeile\nÜber\n'7"):
+        for sample in ("word", "Wörter,", "Été", "niño!?", "quote\"),", "it'", "UPPER", "a", "line.\nNext", "Zeile\nÜber\n'7"):
             for space in (" ", ""):
                 self.direct = self.direct and self._word(sample, space) == self._full(space + sample)
         self._forget()
@@ -61,7 +62,7 @@ class SubwordEncoder:
 
     def _word(self, word: str, space: str = " ") -> bytes:
         """Ids of a word that follows ``space``, which is empty at the start of a line."""
-        stem = word.rstrip(PUNCTUATION)
+        stem = word.rstrip(string.punctuation)
         plain = stem.lower() if self.lowers else stem
         if not self.direct:
             return self._full(space + word)
@@ -69,7 +70,7 @@ class SubwordEncoder:
             if len(stem) < len(word):
                 return self._known(stem, space) + self._mark(word[len(stem):])
             if not plain.isascii():
-                plain = plain.encode().decode("latin-1").translate(self.letters)
+                plain = codecs.charmap_decode(plain.encode(), "strict", self.letters)[0]
             lead = self.lead if space else ""
             return array(self.kind, [t.id for t in self.tokenizer.model.tokenize(lead + plain)]).tobytes()
         lines = word.split("\n")

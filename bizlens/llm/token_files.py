@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -25,8 +26,8 @@ from bizlens.llm.subword import encoder
 
 #: Sequences in each record batch but the last.
 BATCH = 256
-#: Texts encoded at a time.
-ENCODED = 4000
+#: Bytes of text encoded at a time, or one text if it is longer.
+ENCODED = 32 << 20
 INDEX = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -100,6 +101,17 @@ class TokenFile:
         return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, np.uint16), *parts])
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of at most ``ENCODED`` bytes of text, or a single longer one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        beyond = max(at + 1, int(np.searchsorted(ends, before + ENCODED, "right")))
+        yield batch.slice(at, beyond - at)
+        at = beyond
+
+
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: str, end_id: int, sequence_length: int = 2048
 ) -> DataFrame:
@@ -121,8 +133,7 @@ def write_token_files(
                 system, path = _located(uri)
                 system.create_dir(path.rpartition("/")[0], recursive=True)
                 out = TokenFileWriter(system, path, sequence_length, encode.dtype)
-            for at in range(0, len(batch), ENCODED):
-                piece = batch.slice(at, ENCODED)
+            for piece in _pieces(batch):
                 tokens = [t + end for t in encode.encode(piece["text"])]
                 out.add(piece["doc_id"], tokens)
                 total += sum(map(len, tokens)) // encode.dtype.itemsize

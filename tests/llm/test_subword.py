@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from bizlens.llm import token_files
 from bizlens.llm.subword import SubwordEncoder
 
-PARTS = ["a", "Bo", "é", "é", "ß", "İ", "Σ", "漢", "7", "'s", "'", ".", ",!", "***", "Ġ", "<|endoftext|>"]
+PARTS = ["a", "Bo", "é", "é", "ß", "İ", "Σ", "漢", "7", "'s", "'", ".", ",!", "***", ")\"", "<", "Ġ", "<|endoftext|>"]
 SPACES = [" ", " ", "\n", "\n", "\r", "\t", " ", "\u0085", "\x1c"]
 
 
@@ -27,3 +28,11 @@ def test_ids_are_those_of_the_library(name):
     expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts[3:] + texts[:3]]
     assert [np.frombuffer(x, encoder.dtype).tolist() for x in found] == expected
     assert encoder.encode(pa.array([], pa.string())) == []
+
+
+def test_texts_are_encoded_in_slices_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(token_files, "ENCODED", 10)
+    batch = pa.record_batch({"text": ["aaaa", None, "bbbbbb", "c", "d" * 50, "", "e" * 10, None]})
+    pieces = [p["text"].to_pylist() for p in token_files._pieces(batch)]
+    assert pieces == [["aaaa", None, "bbbbbb"], ["c"], ["d" * 50], ["", "e" * 10, None]]
+    assert all(len(p) == 1 or sum(len(t or "") for t in p) <= 10 for p in pieces)
