@@ -55,6 +55,8 @@ def close_pairs(values: DataFrame, max_bits: int = 3) -> DataFrame:
     Each segment is indexed once per bit with that bit left out, so such segments share a variant.
     An equality join on the variants finds the pairs and checks their distance inside the join.
     Two values can share many variants; the pair counts only at its first one, so each comes once.
+    Spark takes the index for as small as the values, though it has 64 rows for each. The merge hint
+    keeps it from being broadcast, which would gather it in the driver's memory.
     """
     segments = max_bits // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
@@ -69,7 +71,7 @@ def close_pairs(values: DataFrame, max_bits: int = 3) -> DataFrame:
     index = values.select("simhash").distinct().select("simhash", F.explode(variants).alias("v")).select(
         "simhash", F.col("v.slot").alias("slot"), F.col("v.rest").alias("rest")
     )
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.alias("a").hint("merge"), index.alias("b").hint("merge")
     differ = F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))
     first = F.lit(None).cast("int")
     for s in reversed(range(segments)):

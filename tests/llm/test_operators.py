@@ -72,6 +72,12 @@ def test_close_pairs_find_every_pair(spark, bits):
     assert sorted(map(tuple, found)) == wanted
 
 
+def test_index_of_close_pairs_is_not_broadcast(spark):
+    values = spark.range(9).toDF("simhash")  # few enough for a broadcast
+    plan = simhash.close_pairs(values)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
