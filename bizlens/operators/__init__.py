@@ -1,6 +1,6 @@
 """Reusable relational building blocks for the domain analyses."""
 
-from bizlens.operators.joins import broadcast_if_small, drop_unmatched_if_small, is_small
+from bizlens.operators.joins import broadcast_if_small, drop_unmatched_if_small, is_small, tasks_for
 from bizlens.operators.metrics import (
     approx_percentiles,
     distinct_share,
@@ -38,6 +38,7 @@ __all__ = [
     "read_current",
     "running_total",
     "shared_dir",
+    "tasks_for",
     "write_split",
     "write_table",
 ]

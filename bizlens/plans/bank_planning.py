@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import year_month
-from bizlens.operators import broadcast_if_small, output_root, write_table
+from bizlens.operators import broadcast_if_small, output_root, tasks_for, write_table
 from bizlens.operators.storage import SNAPSHOT, complete_folders, new_snapshot_id
 from bizlens.plans.bank import counted_ledger, customer_storage
 from bizlens.sources import read_table
@@ -39,15 +39,22 @@ def deposit_age(txns: DataFrame) -> DataFrame:
     One row per customer, ``deposit_date`` and ``out_date`` that share units, with their ``amount`` and
     the ``days`` between (below 0 where a deposit repaid an overdraft). Money still there has no
     ``out_date``, overdrafts never repaid have no ``deposit_date``.
+
+    Few rows share a customer and day, so adding up before the shuffle would hold nearly all rows of a
+    task in memory. Rows are dealt out first, into more partitions the larger the ledger is.
     """
+    tasks = tasks_for(txns)
+    dealt = lambda rows, *keys: rows.repartition(tasks, *keys) if tasks else rows
     # Negative amounts are no valid ledger rows.
     ledger = counted_ledger(txns.where(F.col("txn_amount") >= 0))
     inward = F.when(F.col("amount") > 0, F.col("amount")).otherwise(0)
     outward = F.when(F.col("amount") < 0, -F.col("amount")).otherwise(0)
     so_far = Window.partitionBy("customer_id").orderBy("txn_date")
+    daily = dealt(ledger, "customer_id", "txn_date").groupBy("customer_id", "txn_date").agg(
+        F.sum(inward).cast("bigint").alias("put"), F.sum(outward).cast("bigint").alias("taken")
+    )
     days = (
-        ledger.groupBy("customer_id", "txn_date")
-        .agg(F.sum(inward).cast("bigint").alias("put"), F.sum(outward).cast("bigint").alias("taken"))
+        dealt(daily, "customer_id")
         .withColumn("all_put", F.sum("put").over(so_far))
         .withColumn("all_taken", F.sum("taken").over(so_far))
     )
@@ -57,19 +64,17 @@ def deposit_age(txns: DataFrame) -> DataFrame:
         F.when(F.col("put") > 0, mark(F.col("all_put"), day, none)),
         F.when(F.col("taken") > 0, mark(F.col("all_taken"), none, day)),
     ))
-    totals = (
-        days.select("customer_id", F.inline(marks))
-        .groupBy("customer_id", "total")
-        .agg(F.max("put_on").alias("put_on"), F.max("taken_on").alias("taken_on"))
-    )
+    totals = days.select("customer_id", F.inline(marks))
     down = Window.partitionBy("customer_id").orderBy(F.desc("total"))
     next_above = lambda c: F.last(c, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, 0))
-    return totals.select(
+    pieces = totals.select(
         "customer_id",
         next_above("put_on").alias("deposit_date"),
         next_above("taken_on").alias("out_date"),
         (F.col("total") - F.lead("total", 1, 0).over(down)).alias("amount"),
-    ).withColumn("days", F.datediff("out_date", "deposit_date"))
+    )
+    # Where both sides reach the same total, the second of the two rows has both dates and the amount.
+    return pieces.where(F.col("amount") > 0).withColumn("days", F.datediff("out_date", "deposit_date"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -42,6 +42,16 @@ def test_deposits_leave_in_the_order_they_came(spark):
     assert all(r.days == ((r.out_date - r.deposit_date).days if r.out_date and r.deposit_date else None) for r in found)
 
 
+def test_a_larger_ledger_is_dealt_to_more_tasks(spark, monkeypatch):
+    ledger = read_table(spark, str(data_root() / "sf0.001"), "customer_transactions")
+    wanted = sorted(map(str, bank_planning.deposit_age(ledger.repartition(3)).collect()))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(bank_planning, "tasks_for", lambda table: tasks)
+    found = bank_planning.deposit_age(ledger)
+    assert found.rdd.getNumPartitions() == tasks
+    assert sorted(map(str, found.collect())) == wanted
+
+
 def exact_activity(rows, periods):
     days = sorted({r[1] for r in rows})
     dates = [days[0] + dt.timedelta(days=i) for i in range((days[-1] - days[0]).days + 1)]
