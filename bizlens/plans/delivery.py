@@ -17,7 +17,7 @@ Reports that only need counts per modifier combination aggregate to those combin
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -745,39 +745,66 @@ def ingredient_totals(orders: DataFrame, recipes: DataFrame, toppings: DataFrame
     )
 
 
-def ingredient_lists_full(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """``Name: `` then the true ingredients (recipe minus exclusions plus extras) sorted by
-    name, with counts such as '2xHam' for toppings used more than once."""
-    with_recipe = items.join(_recipe_arrays(recipes), "pizza_id")
-    exploded = with_recipe.select(
-        "order_id", "item_seq", "pizza_name",
-        F.explode_outer(_bag(F.col("rids"), F.col("exclusions"), F.col("extras"))).alias("topping_id"),
+def _names_by_id(toppings: DataFrame) -> Column:
+    """The topping table as one map from an id to its names, each with its number of rows."""
+    names = (
+        toppings.filter(F.col("topping_id").isNotNull() & F.col("topping_name").isNotNull())
+        .groupBy("topping_id", "topping_name")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("topping_id")
+        .agg(F.collect_list(F.struct("topping_name", "rows")).alias("names"))
     )
-    counted = (
-        exploded.join(_toppings(toppings), "topping_id", "left")
-        .groupBy("order_id", "item_seq", "pizza_name", "topping_id", "topping_name")
-        .agg(F.count(F.lit(1)).alias("n"))
+    return names.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "names")))).scalar()
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for every element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _counted(ids: Column, names: Column) -> Column:
+    """Name and text ('Ham', '2xHam') of each distinct known id in a sorted array, by name."""
+
+    def entries(ids: Column, ends: Column) -> Column:
+        def named(end: Column, i: Column) -> Column:
+            listed = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
+
+            def entry(t: Column) -> Column:
+                n, name = listed * t["rows"], t["topping_name"]
+                text = F.when(n > 1, F.concat(n.cast("string"), F.lit("x"), name)).otherwise(name)
+                return F.struct(name.alias("topping_name"), text.alias("text"))
+
+            return F.transform(names[F.get(ids, end - 1)], entry)
+
+        return F.array_sort(F.flatten(F.array_compact(F.transform(ends, named))))
+
+    ends = lambda ids: F.array_compact(
+        F.transform(ids, lambda x, i: F.when(~x.eqNullSafe(F.get(ids, i + 1)), i + 1))
     )
-    entry = F.when(
-        F.col("topping_name").isNotNull(),
-        F.struct(
-            "topping_name",
-            F.when(F.col("n") > 1, F.concat(F.col("n").cast("string"), F.lit("x"), "topping_name"))
-            .otherwise(F.col("topping_name"))
-            .alias("text"),
-        ),
+    return _with(ids, lambda ids: _with(ends(ids), lambda ends: entries(ids, ends)))
+
+
+def ingredient_lists_full(items: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """``Name: `` then the true ingredients (recipe minus exclusions plus extras) sorted by
+    name, with counts such as '2xHam' for toppings used more than once.
+
+    Each list is written from its item's own row, with names from a map of the topping catalogue,
+    so ingredients never become rows that must be gathered again.
+    """
+    # Rows that repeat a product add to its counts.
+    products = broadcast_if_small(
+        recipes.select("pizza_id", "pizza_name", parse_id_list(F.col("toppings")).alias("rids"))
+        .groupBy("pizza_id", "pizza_name")
+        .agg(F.flatten(F.collect_list("rids")).alias("rids"), F.count(F.lit(1)).cast("int").alias("rows"))
+        .withColumn("names", _names_by_id(toppings))
     )
-    return (
-        counted.groupBy("order_id", "item_seq", "pizza_name")
-        .agg(F.array_sort(F.collect_list(entry)).alias("_e"))
-        .select(
-            "order_id",
-            "item_seq",
-            F.concat(
-                F.col("pizza_name"), F.lit(": "),
-                F.array_join(F.transform("_e", lambda e: e["text"]), ", "),
-            ).alias("ingredients"),
-        )
+    extras = F.flatten(F.array_repeat(F.col("extras"), F.col("rows")))
+    bag = F.sort_array(_bag(F.col("rids"), F.col("exclusions"), extras))
+    texts = F.transform(_counted(bag, F.col("names")), lambda e: e["text"])
+    return items.join(products, "pizza_id").select(
+        "order_id",
+        "item_seq",
+        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(texts, ", ")).alias("ingredients"),
     )
 
 

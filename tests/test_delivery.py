@@ -274,3 +274,22 @@ def test_item_numbers_for_a_hot_block_of_identical_pizzas(spark):
     assert by_seq[2] == (2, (4,), ())
     assert {by_seq[i] for i in range(3, 3 + len(hot))} == {(2, (4,), (1,))}
     assert by_seq[len(rows)] == (2, (4,), (1, 5))
+
+
+def test_full_ingredient_lists_gather_no_rows(spark):
+    items = spark.createDataFrame(
+        [(1, 1, 1, [2, 9], [3, 3, 8]), (1, 2, 1, [], []), (2, 1, 2, [1], []), (2, 2, 7, [], [1])],
+        "order_id BIGINT, item_seq INT, pizza_id INT, exclusions ARRAY<INT>, extras ARRAY<INT>",
+    )
+    recipes = spark.createDataFrame([(1, "Big", "3, 1, 2, 1"), (2, "Plain", "1")], "pizza_id INT, pizza_name STRING, toppings STRING")
+    names = [(1, "Olives"), (2, "Ham"), (3, "Feta"), (4, None)]
+    toppings = spark.createDataFrame(names, "topping_id INT, topping_name STRING")
+    found = delivery.ingredient_lists_full(items, recipes, toppings)
+    assert {(r.order_id, r.item_seq): r.ingredients for r in found.collect()} == {
+        (1, 1): "Big: 3xFeta, 2xOlives", (1, 2): "Big: Feta, Ham, 2xOlives", (2, 1): "Plain: ",
+    }
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert "Generate" not in plan.toString() and plan.nodeName() == "Project"
+    # Rows that come twice count twice.
+    twice = delivery.ingredient_lists_full(items, recipes.union(recipes), toppings.union(toppings)).collect()
+    assert {r.ingredients for r in twice} == {"Big: 12xFeta, 8xOlives", "Big: 4xFeta, 4xHam, 8xOlives", "Plain: "}
