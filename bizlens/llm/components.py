@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node passes its larger neighbours on to its
     smallest one, then its smaller neighbours. Edges only ever move towards the smallest node, so
     their number never grows and a few passes suffice, also for long chains. Both join sides are
-    stored tables, so adaptive execution can split a node with very many neighbours.
+    stored tables, so adaptive execution can split a node with very many neighbours. They are merged,
+    not broadcast, since the driver may not have room for all nodes.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
     links = store(
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.union(links.select("near", "node"))
         least = store(both.groupBy("node").agg(F.min("near").alias("least")), "least")
         larger = store(
-            both.join(least, "node")
+            both.join(least.hint("merge"), "node")
             .where("near > node")
             .select(F.col("near").alias("node"), F.least("node", "least").alias("near"))
             .distinct(),
@@ -44,6 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = store(larger.groupBy("node").agg(F.min("near").alias("least")), "least")
         moved = F.when(F.col("near") == F.col("least"), F.col("node")).otherwise(F.col("near"))
         links = store(
-            larger.join(least, "node").select(moved.alias("node"), F.col("least").alias("near")).distinct(),
+            larger.join(least.hint("merge"), "node").select(moved.alias("node"), F.col("least").alias("near")).distinct(),
             "links",
         )

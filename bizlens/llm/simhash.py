@@ -98,18 +98,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     fingerprint zero and link like any other. Rows without a ``doc_id`` are returned, and their
     component is that of their fingerprint. Exact copies share one fingerprint, so pairs are
     formed between distinct fingerprints only.
+
+    Every join here has about one row per document or fingerprint on both sides. Such rows take far
+    less room in a file than in memory, so Spark would broadcast many of them; the merge hints keep
+    the driver's memory from growing with the documents.
     """
     marked = store(fingerprints(documents, shingle_words), "fingerprints")
     values = store(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "values")
     linked = connected_components(close_pairs(values, max_bits))
     groups = store(
-        values.join(linked, values["simhash"] == linked["node"], "left").select(
+        values.join(linked.hint("merge"), values["simhash"] == linked["node"], "left").select(
             "simhash", "first_id", F.coalesce("component", "simhash").alias("root")
         ),
         "groups",
     )
-    roots = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = store(groups.join(roots, "root").select("simhash", "component_id"), "components")
-    return marked.join(named, "simhash").select(
+    roots = store(groups.groupBy("root").agg(F.min("first_id").alias("component_id")), "roots")
+    named = store(groups.join(roots.hint("merge"), "root").select("simhash", "component_id"), "components")
+    return marked.join(named.hint("merge"), "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -78,6 +78,20 @@ def test_index_of_close_pairs_is_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_copies_are_grouped_without_broadcasts(spark, docs, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "store", lambda df, purpose, store=module.store: store(planned(df), purpose))
+    planned(simhash.near_duplicates(docs))  # few enough rows for broadcasts
+    components.connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint"))
+    assert sum("SortMergeJoin" in p for p in plans) >= 6 and not any("Broadcast" in p for p in plans)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (95, 100), (7, 7), (None, 3)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
