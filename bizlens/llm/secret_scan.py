op12_secret_scan: patterns rule out most places of a text sooner

Symptom: Scanning 0.1 GB of documents for secrets took 428 CPU seconds a GB, 36 of about 43 seconds of JVM CPU in the one stage that scans.
Evidence: A JVM profile had 69 % of all samples in regular expressions. Character classes written as ranges are tested range by range, and five words were tried in turn at every place of a text.
Fix: The classes list their characters one by one, which Java looks up in a table, and the first three letters of an assignment are looked at before its words are tried. What matches is unchanged.
Effect: at 0.6 GB of input CPU 712 -> 379 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 52 -> 25 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6468 -> 4006 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 145 -> 87 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 202 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,6 +11,8 @@ no shuffle.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +20,23 @@ from bizlens.llm.arrays import running_total
 
 #: Pattern, capturing group and least length of that group for every kind of secret, in report order.
 #: Lengths of the last two are part of the pattern, which keeps short runs from becoming matches.
+#: The patterns are tried at every place of a text, so most places must fail early: the first three letters of
+#: an assignment are looked at before its words are tried in turn, and classes list their characters one by one,
+#: which Java looks up in a table, while it tests range after range.
 FORMS = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "assign": (
+        "(?=[AaPpSsTt][AaEeOoPp][CcIiKkSs])"
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2, 8,
+    ),
     "access": ("AKIA[A-Z0-9]{12,}", 0, 16),
-    "hex": ("[0-9a-f]{32,}", 0, 32),
+    "hex": ("[0123456789abcdef]{32,}", 0, 32),
 }
 #: The kind of span that the character models add.
 RANDOM = "random"
-#: Characters that the models know, and the number of them.
-CHARACTERS, ALPHABET = "A-Za-z0-9+/_=-", 67
+#: Characters that the models know (the hyphen is last, as in a class of a pattern), and the number of them.
+CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
+ALPHABET = len(CHARACTERS)
 #: Runs that the models judge: shorter ones hold too little evidence, longer ones are judged in pieces.
 SHORTEST, LONGEST = 20, 4096
 #: Log-likelihood ratio from which a run counts as random: odds of about 20,000 to 1.

@@ -40,6 +40,20 @@ def test_known_forms_match_regular_expressions(spark):
     assert sum(map(len, scan(spark, texts))) > 300
 
 
+@pytest.mark.parametrize("word", ["password", "passwd", "secret", "token", "api_key", "apikey"])
+def test_every_word_is_found_in_any_case(spark, word):
+    texts = [f"x{w}{sep}abcd1234" for w in (word, word.upper(), word.title(), word.swapcase()[:2] + word[2:]) for sep in ("=", "' : \"")]
+    assert scan(spark, texts) == [[(1, len(t), "assign")] for t in texts]
+
+
+def test_classes_tried_at_every_place_list_their_characters():
+    hexadecimal = secret_scan.FORMS["hex"][0]
+    for characters in (secret_scan.CHARACTERS, hexadecimal[1:hexadecimal.index("]")]):
+        assert not re.search(".-.", characters) and len(set(characters)) == len(characters)
+    assert secret_scan.ALPHABET == len(secret_scan.CHARACTERS)
+    assert re.match(r"\(\?=\[", secret_scan.FORMS["assign"][0])  # the first letters decide before the words
+
+
 def test_a_text_full_of_secrets(spark):
     text = " ".join(f"é{RNG.getrandbits(128):032x}" for _ in range(20_000))
     assert scan(spark, [text]) == [known_spans(text)]
