table_profile: each value is held and shuffled in one form

Symptom: Over a copy of the business tables of 472 MB in Parquet, with 4.8 GB of heap for six tasks, the profile spilled 1,013 MB to disk.
Evidence: 700 MB of it came from the stage that groups (column, value) pairs. Each pair held the names of its table and column, and the value as a 38-digit decimal and as two texts.
Fix: A pair names its column by a number and holds the value once, as a whole number or as text. Dates and numbers are written as text only for the ends of a range.
Effect: at 1 GB of input CPU 1664 -> 1242 s, shuffle 7.67 -> 6.01 GB, spill 0.57 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 1409 -> 1074 MB; at 6 GB of input CPU 10138 -> 7088 s, shuffle 53.57 -> 38.20 GB, spill 10.61 -> 2.51 GB, read 6.33 -> 6.33 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1577 -> 1409 MB; with hot keys, at 1 GB of input CPU 1617 -> 1152 s, shuffle 7.36 -> 5.72 GB, spill 0.43 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 1409 -> 1074 MB.

@@ -42,47 +42,56 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """NULLs, distinct values and range of every column, and the repeated rows of every table.
 
     Each table is reduced to its distinct rows with their counts, then all columns of all tables are
-    counted in one pass over (column, value) pairs. Whole numbers, text, dates, times and booleans
-    are supported.
+    counted in one pass over (column, value) pairs. A pair is all that is kept of a value, so it names
+    its column by a number and holds the value in one form; the ends of a range are written as text
+    last. Whole numbers, text, dates, times and booleans are supported.
     """
 
-    def entry(name: str, kind: DataType) -> Column:
-        value = F.date_format(name, "yyyy-MM-dd HH:mm:ss") if "timestamp" in kind.typeName() else F.col(name)
-        number = F.col(name).cast("decimal(38,0)") if isinstance(kind, IntegralType) else F.lit(None)
+    def entry(position: int, name: str, kind: DataType) -> Column:
+        whole = isinstance(kind, IntegralType)
         return F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
             F.when(F.col(name).isNotNull(), F.struct(  # orders as the value does, and tells values apart
-                number.cast("decimal(38,0)").alias("number"), F.col(name).cast("string").alias("exact"),
-                value.cast("string").alias("shown"),
+                (F.col(name) if whole else F.lit(None)).cast("bigint").alias("number"),
+                (F.lit(None) if whole else F.col(name)).cast("string").alias("text"),
             )).alias("value"),
         )
 
+    def shown(end: str) -> Column:
+        time = F.date_format(F.col(end)["text"].cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss")
+        return F.when(F.col("is_time"), time).otherwise(
+            F.coalesce(F.col(end)["number"].cast("string"), F.col(end)["text"])
+        ).alias(end)
+
     counted, names = None, []
     for table, df in tables.items():
-        columns = [entry(f.name, f.dataType) for f in df.schema.fields]
-        names += [(table, f.name) for f in df.schema.fields]
+        fields = df.schema.fields
+        columns = [entry(i, f.name, f.dataType) for i, f in enumerate(fields, len(names))]
+        names += [(i, table, f.name, "timestamp" in f.dataType.typeName()) for i, f in enumerate(fields, len(names))]
         rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        own = rows.select(F.lit(table).alias("table_name"), "_copies", F.inline(F.array(*columns)))
+        own = rows.select("_copies", F.inline(F.array(*columns)))
         counted = own if counted is None else counted.union(own)
     found = (
-        counted.groupBy("table_name", "column_name", "value")
+        counted.groupBy("position", "value")
         .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy("position")
         .agg(
             F.sum("_rows").alias("row_count"),
             (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeated_rows"),
             F.sum(F.when(F.col("value").isNull(), F.col("_rows"))).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.min("value")["shown"].alias("min_value"),
-            F.max("value")["shown"].alias("max_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
         )
     )
-    listed = found.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    listed = found.sparkSession.createDataFrame(
+        names, "position int, table_name string, column_name string, is_time boolean"
+    )
     counts = ("row_count", "repeated_rows", "null_count", "distinct_count")
-    return listed.join(found, ["table_name", "column_name"], "left").select(
+    return listed.join(found, "position", "left").select(
         "table_name", "column_name",
         *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts),  # an empty table
-        "min_value", "max_value",
+        shown("min_value"), shown("max_value"),
     )
 
 

@@ -111,3 +111,26 @@ def test_profile_of_an_empty_table_lists_its_columns(spark):
     assert sorted(map(tuple, tables.profile({"t": empty}).collect())) == [
         ("t", c, 0, 0, 0, 0, None, None) for c in ("id", "ok", "seen")
     ]
+
+
+def test_profile_of_odd_rows(spark):
+    # Every row here is made up for the test.
+    at = dt.datetime(2020, 1, 1, 10)
+    rows = [(-5, "", at, True), (-5, "", at, True), (9, "null", at.replace(microsecond=1), None), (10, None, None, False),
+            (None, "é", None, None), (None, None, None, None), (None, None, None, None)]
+    odd = spark.createDataFrame(rows, "row_count bigint, name string, seen timestamp_ntz, ok boolean").repartition(3)
+    void = spark.createDataFrame([(None,), (None,)], "id int")
+    assert sorted(map(tuple, tables.profile({"odd": odd, "void": void}).collect())) == [
+        ("odd", "name", 7, 2, 3, 3, "", "é"),
+        ("odd", "ok", 7, 2, 4, 2, "false", "true"),
+        ("odd", "row_count", 7, 2, 3, 3, "-5", "10"),
+        ("odd", "seen", 7, 2, 4, 2, "2020-01-01 10:00:00", "2020-01-01 10:00:00"),
+        ("void", "id", 2, 1, 2, 0, None, None),
+    ]
+
+
+def test_profile_shuffles_each_value_in_one_form(spark):
+    rows = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    plan = tables.profile({"t": rows})._jdf.queryExecution().optimizedPlan().toString()
+    pairs = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert pairs.count("cast(") <= 1 and "decimal" not in pairs and "t AS table_name" not in plan
