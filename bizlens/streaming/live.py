@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions import round_ratio, seconds_between
+from bizlens.functions import normalized_type, round_ratio, seconds_between
 from bizlens.plans.bank import counted_ledger
 from bizlens.plans.delivery import typed_runs
 from bizlens.streaming.ledger import (
@@ -44,7 +44,8 @@ def withdrawal_alerts(ledger: DataFrame, limit: int = 2000, days: int = 7) -> Da
     span, with a sum and a count for each of its dates: a busy customer is spread over time, and a
     group never grows. Amounts only add up, so an alert can rise but is never taken back.
     """
-    rows = counted_ledger(ledger.where(F.col("txn_amount") >= 0)).where(F.col("txn_type") == "withdrawal")
+    withdrawn = (F.col("txn_amount") >= 0) & (normalized_type(F.col("txn_type")) == "withdrawal")
+    rows = counted_ledger(ledger.where(withdrawn))
     day = F.unix_date("txn_date")
     span = F.floor(day / days).cast("int")
     dealt = rows.select(
@@ -55,7 +56,8 @@ def withdrawal_alerts(ledger: DataFrame, limit: int = 2000, days: int = 7) -> Da
             F.struct(span.alias("span"), F.lit(days).alias("shift")),
             F.struct((span + 1).alias("span"), F.lit(0).alias("shift")),
         )),
-    ).withColumn("at", F.col("day") + F.col("shift"))  # 0 is the first date of the span before
+    ).withColumn("at", F.col("day") + F.col("shift"))
+    dealt = dealt.where(F.col("at") > 0)  # 0, the first date of the span before, counts for no date of this one
     totals = dealt.groupBy("customer_id", "span").agg(*(
         part
         for i in range(2 * days)
@@ -77,7 +79,9 @@ def withdrawal_alerts(ledger: DataFrame, limit: int = 2000, days: int = 7) -> Da
         )
         for i in range(days, 2 * days)
     ))
-    return totals.select("customer_id", F.inline(dates)).where(
+    # No date exceeds the limit unless its whole group does, which rules out most groups before they are spread.
+    high = totals.where(window(days - 1, "sum") + window(2 * days - 1, "sum") > limit)
+    return high.select("customer_id", F.inline(dates)).where(
         (F.col("own") > 0) & (F.col("withdrawn") > limit)
     ).drop("own")
 

@@ -67,3 +67,14 @@ def test_groups_are_counted_before_they_are_shuffled(spark):
     rows = spark.createDataFrame([(1, dt.date(2020, 1, 1), "withdrawal", 5)], SCHEMAS["customer_transactions"])
     plan = live.withdrawal_alerts(rows)._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "Python" not in plan
+
+
+def test_only_groups_above_the_limit_are_spread_over_their_dates(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(1, day, "withdrawal", 5), (None, day, "withdrawal", 2001), (2, None, "withdrawal", 9999), (3, day, "deposit", 9999),
+            (4, day, "withdrawal", 2000), (5, day, " Withdrawal", 1001), (5, day, "withdrawal", 1001), (6, day, None, 9999)]
+    found = live.withdrawal_alerts(spark.createDataFrame(rows, SCHEMAS["customer_transactions"]))
+    assert {tuple(r) for r in found.collect()} == {(None, day, 2001, 1), (5, day, 2002, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan[plan.index("Generate"):plan.index("Aggregate")]
+    assert "Filter" in spread and "> 2000" in spread
